@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import http, versions
-from fleetlens.operators.state import hour_bucket, with_neighbour
+from fleetlens.functions.times import hour_index, seconds_between, utc_date
+from fleetlens.operators.state import with_neighbour
 
 OK, HTTP_ERROR, NO_TAG = "ok", "http_error", "no_tag"
 
@@ -68,11 +69,6 @@ def release_history(releases: DataFrame) -> DataFrame:
                  F.count_distinct("response_id").alias("captures")))
 
 
-def utc_date(ts):
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def fetch_health_daily(releases: DataFrame) -> DataFrame:
     """Release lookups per product and UTC day, split by outcome."""
     counts = (releases.groupBy("product", utc_date(F.col("fetched_at")).alias("day"))
@@ -90,7 +86,7 @@ def latest_version_regressions(releases: DataFrame) -> DataFrame:
     valid = (releases.filter((F.col("outcome") == OK) & versions.is_valid(F.col("release_version")))
              .select("response_id", "product", "fetched_at", "release_version"))
     ordered = with_neighbour(valid, ["product"], ["fetched_at", "response_id"], ["release_version"],
-                             hour_bucket(F.col("fetched_at")))
+                             hour_index(F.col("fetched_at")))
     older = (versions.version_key(F.col("release_version"))
              < versions.version_key(F.col("prev_release_version")))
     return (ordered.filter((F.col("seq") > 1) & older)
@@ -106,7 +102,7 @@ def capture_lag_quantiles(api_responses: DataFrame, accuracy: int = 10_000) -> D
     captures is never sorted in one task; ``accuracy`` bounds the rank error
     to about 1/accuracy of the product's captures.
     """
-    lag = (F.unix_micros("received_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
+    lag = seconds_between(F.col("fetched_at"), F.col("received_at"))
     per_capture = api_responses.select("response_id", "product", lag.alias("lag")).distinct()
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     return (per_capture.groupBy("product")

@@ -21,11 +21,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def hour_bucket(ts: Column) -> Column:
-    """Whole hours since the epoch, independent of the session time zone."""
-    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
-
-
 def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                    bucket: Column, reverse: bool = False, prefix: str = "prev_") -> DataFrame:
     """Add, per key in ``order``, the position ``seq`` (1-based) and the

@@ -1,0 +1 @@
+"""Result tables: plain Parquet writes and idempotent keyed snapshots."""
