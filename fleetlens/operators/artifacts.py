@@ -43,14 +43,20 @@ def _hashed(files: DataFrame) -> DataFrame:
 
 
 def verify_checksums(files: DataFrame, digest_files: DataFrame) -> DataFrame:
-    """Every file with its checksum outcome against the digest published beside it.
+    """Every file with its checksum outcome against the digest published beside
+    it (the digest file whose path is the file's path plus ``.dgst``).
 
     Digests without a file are ignored.  Files are hashed before the join, so
     the join moves (path, hash) pairs only.
     """
-    parsed = parse_digests(digest_files).withColumnRenamed("archive_path", "path")
-    joined = _hashed(files).join(parsed.withColumn("_has_digest", F.lit(True)), "path", "left")
-    outcome = (F.when(F.col("_has_digest").isNull(), F.lit(NO_DIGEST))
+    unverifiable = digests.is_unverifiable(F.col("body"))
+    parsed = digest_files.select(
+        F.col("path").alias("_digest_path"), unverifiable.alias("unverifiable"),
+        F.when(~unverifiable, digests.expected_sha256(F.col("body"))).alias("expected_sha256"))
+    hashed = _hashed(files)
+    joined = hashed.join(parsed, F.concat(hashed["path"], F.lit(digests.DIGEST_SUFFIX)) == parsed["_digest_path"],
+                         "left")
+    outcome = (F.when(F.col("_digest_path").isNull(), F.lit(NO_DIGEST))
                .when(F.col("unverifiable"), F.lit(UNVERIFIABLE))
                .when(F.col("expected_sha256") == F.col("actual_sha256"), F.lit(OK))
                .otherwise(F.lit(MISMATCH)))
@@ -182,3 +188,47 @@ def mirror_consistency(files: DataFrame) -> DataFrame:
     return (hashed.groupBy("asset")
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("h").alias("variants"))
             .withColumn("consistent", F.col("variants") == 1))
+
+
+# DuckDB SQL over the input tables, stating what the file jobs return.
+
+ARTIFACT_LISTING_SQL = "SELECT path, octet_length(content) AS length, sha256(content) AS sha256 FROM artifact_files"
+
+PARSED_DIGESTS_SQL = r"""
+parsed_digests AS (
+  SELECT path AS digest_path, regexp_replace(path, '\.dgst$', '') AS archive_path,
+         rtrim(body, chr(10)) = 'Not Found' AS unverifiable,
+         CASE WHEN rtrim(body, chr(10)) <> 'Not Found' THEN
+              rtrim(array_to_string(list_transform(
+                  list_filter(string_split(body, chr(10)), lambda l: contains(l, '256=')),
+                  lambda l: split_part(l, '= ', 2)), chr(10)), chr(10)) END AS expected_sha256
+  FROM artifact_digests)"""
+
+VERIFIED_SQL = f"""
+{PARSED_DIGESTS_SQL},
+verified AS (
+  SELECT f.path, d.expected_sha256, f.actual_sha256,
+         CASE WHEN d.digest_path IS NULL THEN 'no_digest'
+              WHEN d.unverifiable THEN 'unverifiable'
+              WHEN d.expected_sha256 = f.actual_sha256 THEN 'ok'
+              ELSE 'mismatch' END AS outcome
+  FROM (SELECT path, sha256(content) AS actual_sha256 FROM artifact_files) f
+  LEFT JOIN parsed_digests d ON d.digest_path = f.path || '.dgst')"""
+
+PARSE_DIGESTS_SQL = f"WITH {PARSED_DIGESTS_SQL} SELECT archive_path, unverifiable, expected_sha256 FROM parsed_digests"
+
+VERIFY_CHECKSUMS_SQL = f"WITH {VERIFIED_SQL} SELECT * FROM verified"
+
+DIGEST_RECONCILIATION_SQL = f"""WITH {VERIFIED_SQL},
+described AS (SELECT DISTINCT archive_path AS path FROM parsed_digests)
+SELECT coalesce(v.path, d.path) AS path, v.path IS NOT NULL AS has_file, d.path IS NOT NULL AS has_digest,
+       coalesce(v.outcome, 'orphan_digest') AS outcome
+FROM verified v FULL OUTER JOIN described d ON v.path = d.path"""
+
+MIRROR_CONSISTENCY_SQL = r"""
+WITH assets AS (
+  SELECT nullif(regexp_extract(path, '(?s)^(?:.*/)?([^/]*/releases/download/.*)$', 1), '') AS asset,
+         sha256(content) AS h
+  FROM artifact_files)
+SELECT asset, count(*) AS copies, count(DISTINCT h) AS variants, count(DISTINCT h) = 1 AS consistent
+FROM assets GROUP BY asset"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import versions
+from fleetlens.operators.releases import CAPTURES_SQL, LATEST_SQL, greater_sql, version_parts_sql
 from fleetlens.operators.state import latest_per_key
 
 PINNED, NO_RELEASE, FORCED, INVALID_VERSION, INSTALL, UPGRADE, KEEP = (
@@ -174,3 +175,88 @@ def approx_version_reach(install_reports: DataFrame, relative_error: float = 0.0
                     "host_id"))
     return (rows.groupBy("product", "current_version")
             .agg(F.approx_count_distinct("host_id", relative_error).alias("hosts")))
+
+
+# DuckDB SQL over the input tables, stating what the install jobs return.
+
+BANNER_VERSION_SQL = (r"CASE WHEN version_banner IS NOT NULL THEN 'v' || regexp_replace("
+                      r"regexp_extract(version_banner, '^[ \t]*[^ \t\n]+[ \t]+([^ \t\n]+)', 1), '^v', '') END")
+
+CURRENT_INSTALLS_SQL = """
+current_installs AS (
+  SELECT * EXCLUDE (rn)
+  FROM (SELECT *, row_number() OVER (PARTITION BY host_id, product ORDER BY reported_at DESC, report_id DESC) AS rn
+        FROM install_reports)
+  WHERE rn = 1)"""
+
+DECISIONS_SQL = f"""
+states AS (
+  SELECT s.*, l.release_version AS latest_version, {BANNER_VERSION_SQL} AS current_version
+  FROM current_installs s LEFT JOIN latest l USING (product)),
+parts AS (
+  SELECT *, {version_parts_sql('current_version', 'c_')}, {version_parts_sql('latest_version', 'l_')}
+  FROM states),
+compared AS (
+  SELECT *, NOT coalesce(l_ok, false) OR (version_banner IS NOT NULL AND NOT coalesce(c_ok, false)) AS bad_version
+  FROM parts),
+actions AS (
+  SELECT *,
+         CASE WHEN pinned_version IS NOT NULL AND pinned_version <> '' THEN 'pinned'
+              WHEN latest_version IS NULL THEN 'no_release'
+              WHEN coalesce(force, false) THEN 'forced'
+              WHEN bad_version THEN 'invalid_version'
+              WHEN version_banner IS NULL THEN 'install'
+              WHEN {greater_sql('l_', 'c_')} THEN 'upgrade'
+              ELSE 'keep' END AS action
+  FROM compared),
+decisions AS (
+  SELECT *,
+         CASE WHEN action = 'pinned' THEN 'v' || regexp_replace(pinned_version, '^v', '')
+              WHEN action IN ('forced', 'install', 'upgrade') THEN latest_version END AS target_version
+  FROM actions)"""
+
+DECISIONS_WITH = f"WITH {CAPTURES_SQL}, {LATEST_SQL}, {CURRENT_INSTALLS_SQL}, {DECISIONS_SQL}"
+
+PARSE_VERSION_BANNERS_SQL = f"""
+WITH reports AS (SELECT DISTINCT report_id, host_id, product, version_banner FROM install_reports),
+banners AS (SELECT report_id, host_id, product, {BANNER_VERSION_SQL} AS current_version FROM reports),
+parts AS (SELECT *, {version_parts_sql('current_version', 'c_')} FROM banners)
+SELECT report_id, host_id, product, current_version, c_ok AS version_valid,
+       c_maj AS major, c_min AS minor, c_pat AS patch
+FROM parts"""
+
+AUDIT_VERSIONS_SQL = f"""{DECISIONS_WITH}
+SELECT host_id, product, current_version, target_version, action FROM decisions"""
+
+FLEET_UPDATE_CHECK_SQL = f"""{DECISIONS_WITH}
+SELECT host_id, product, current_version, latest_version,
+       CASE WHEN NOT coalesce(unit_installed, false) THEN 'not_installed'
+            WHEN pinned_version IS NOT NULL AND pinned_version <> '' THEN 'pinned'
+            WHEN latest_version IS NULL THEN 'lookup_failed'
+            WHEN bad_version THEN 'invalid_version'
+            WHEN version_banner IS NULL OR {greater_sql('l_', 'c_')} THEN 'update_available'
+            ELSE 'no_new_version' END AS verdict
+FROM decisions"""
+
+FLEET_REMOVAL_CHECK_SQL = f"""WITH {CURRENT_INSTALLS_SQL}
+SELECT host_id, product,
+       CASE WHEN coalesce(unit_installed, false) THEN 'remove' ELSE 'not_installed' END AS verdict,
+       coalesce(unit_installed, false) AND coalesce(service_running, false) AS stop_first
+FROM current_installs"""
+
+PINNED_DOWNGRADES_SQL = f"""{DECISIONS_WITH},
+pins AS (SELECT *, {version_parts_sql('target_version', 't_')} FROM decisions WHERE action = 'pinned')
+SELECT host_id, product, current_version, target_version
+FROM pins WHERE c_ok AND t_ok AND {greater_sql('c_', 't_')}"""
+
+HOSTS_AHEAD_SQL = f"""{DECISIONS_WITH}
+SELECT host_id, product, current_version, latest_version
+FROM decisions WHERE c_ok AND l_ok AND {greater_sql('c_', 'l_')}"""
+
+VERSION_ADOPTION_SQL = f"""WITH {CURRENT_INSTALLS_SQL},
+counts AS (SELECT product, {BANNER_VERSION_SQL} AS current_version, count(*) AS hosts
+           FROM current_installs WHERE version_banner IS NOT NULL GROUP BY 1, 2)
+SELECT product, current_version, hosts, hosts / sum(hosts) OVER (PARTITION BY product) AS share FROM counts"""
+
+ACTION_SUMMARY_SQL = f"""{DECISIONS_WITH}
+SELECT product, action, count(*) AS hosts FROM decisions GROUP BY 1, 2"""

@@ -110,3 +110,84 @@ def capture_lag_quantiles(api_responses: DataFrame, accuracy: int = 10_000) -> D
             .select("product", "captures", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99")))
 
+
+
+# DuckDB SQL over the input tables (registered as views under their names),
+# stating what the release jobs return.  Kept beside the jobs so tests can
+# compare the two.
+
+CAPTURES_SQL = r"""
+captures AS (
+  SELECT response_id, product, fetched_at, http_status,
+         CASE WHEN outcome = 'ok' THEN 'v' || regexp_replace(tag, '^v', '') END AS release_version,
+         outcome
+  FROM (
+    SELECT *,
+           CASE WHEN http_status IS NULL OR http_status < 200 OR http_status > 299 THEN 'http_error'
+                WHEN tag IS NULL OR tag = '' THEN 'no_tag'
+                ELSE 'ok' END AS outcome
+    FROM (
+      SELECT response_id, product, fetched_at, http_status,
+             CASE WHEN json_valid(body) THEN json_extract_string(body, '$.tag_name') END AS tag
+      FROM (
+        SELECT response_id, product, fetched_at,
+               TRY_CAST(NULLIF(regexp_extract(raw, '^[^ \t\n]*[ \t]+([0-9]{3})([^0-9]|$)', 1), '')
+                        AS INTEGER) AS http_status,
+               regexp_replace(raw, '(?s)^(HTTP/.*?\r\n\r\n)+', '') AS body
+        FROM (SELECT DISTINCT response_id, product, fetched_at, raw FROM api_responses)))))"""
+
+LATEST_SQL = r"""
+latest AS (
+  SELECT product, release_version, fetched_at, response_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY product ORDER BY fetched_at DESC, response_id DESC) AS rn
+        FROM captures WHERE outcome = 'ok')
+  WHERE rn = 1)"""
+
+EXTRACT_RELEASES_SQL = f"WITH {CAPTURES_SQL} SELECT * FROM captures"
+
+LATEST_RELEASES_SQL = f"WITH {CAPTURES_SQL}, {LATEST_SQL} SELECT * FROM latest"
+
+RELEASE_HISTORY_SQL = f"""WITH {CAPTURES_SQL}
+SELECT product, release_version, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+       count(DISTINCT response_id) AS captures
+FROM captures WHERE outcome = 'ok' GROUP BY product, release_version"""
+
+FETCH_HEALTH_DAILY_SQL = f"""WITH {CAPTURES_SQL}
+SELECT product, CAST(fetched_at AS DATE) AS day, count(*) AS captures,
+       count(*) FILTER (WHERE outcome = 'ok') AS ok,
+       count(*) FILTER (WHERE outcome = 'http_error') AS http_error,
+       count(*) FILTER (WHERE outcome = 'no_tag') AS no_tag,
+       count(*) FILTER (WHERE outcome = 'http_error') / count(*) AS error_share
+FROM captures GROUP BY 1, 2"""
+
+
+# A valid version, in the SQL dialect: 'v', three decimal parts without
+# leading zeros, optionally '-' and anything.
+VALID_VERSION_SQL = r"(?s)^v(0|[1-9][0-9]{0,8})\.(0|[1-9][0-9]{0,8})\.(0|[1-9][0-9]{0,8})(-.*)?$"
+
+
+def version_parts_sql(col: str, prefix: str) -> str:
+    """SQL columns <prefix>ok, <prefix>maj, <prefix>min, <prefix>pat for a version column."""
+    pattern = VALID_VERSION_SQL
+    ok = f"regexp_matches({col}, '{pattern}')"
+    parts = [f"CASE WHEN {ok} THEN CAST(regexp_extract({col}, '{pattern}', {i}) AS INTEGER) END AS {prefix}{n}"
+             for i, n in ((1, "maj"), (2, "min"), (3, "pat"))]
+    return ", ".join([f"{ok} AS {prefix}ok", *parts])
+
+
+def greater_sql(a: str, b: str) -> str:
+    """SQL: version parts ``a`` compare greater than ``b`` (major, minor, patch)."""
+    return (f"({a}maj > {b}maj OR ({a}maj = {b}maj AND ({a}min > {b}min "
+            f"OR ({a}min = {b}min AND {a}pat > {b}pat))))")
+
+
+LATEST_VERSION_REGRESSIONS_SQL = f"""WITH {CAPTURES_SQL},
+valid AS (SELECT response_id, product, fetched_at, release_version, {version_parts_sql('release_version', 'v_')}
+          FROM captures WHERE outcome = 'ok'),
+ordered AS (
+  SELECT *, lag(release_version) OVER w AS previous_version, lag(v_maj) OVER w AS p_maj,
+         lag(v_min) OVER w AS p_min, lag(v_pat) OVER w AS p_pat
+  FROM valid WHERE v_ok
+  WINDOW w AS (PARTITION BY product ORDER BY fetched_at, response_id))
+SELECT response_id, product, fetched_at, release_version, previous_version
+FROM ordered WHERE previous_version IS NOT NULL AND {greater_sql('p_', 'v_')}"""
