@@ -221,3 +221,77 @@ def host_download_targets(spark: SparkSession, folder: str) -> DataFrame:
 def archive_demand(spark: SparkSession, folder: str) -> DataFrame:
     status, _ = _archive_status(spark, folder)
     return fleet.archive_demand(fleet.host_download_targets(_decisions(spark, folder)), status)
+
+
+# -- incremental tables ------------------------------------------------------
+
+def host_state_table(spark: SparkSession, root: str):
+    """The current host facts table under ``root``: one row per host."""
+    from fleetlens.sinks.snapshots import KeyedSnapshot
+    return KeyedSnapshot(spark, root, tables.HOST_REPORTS, ["host_id"], ["reported_at", "report_id"])
+
+
+def install_state_table(spark: SparkSession, root: str):
+    """The current install state table under ``root``: one row per host and product."""
+    from fleetlens.sinks.snapshots import KeyedSnapshot
+    return KeyedSnapshot(spark, root, tables.INSTALL_REPORTS, installs.STATE_KEYS, installs.REPORT_ORDER)
+
+
+def release_tables(spark: SparkSession, root: str):
+    """The releases and latest-release tables under ``root``."""
+    from fleetlens.plans.release_tables import ReleaseTables
+    return ReleaseTables(spark, root)
+
+
+# -- streams -------------------------------------------------------------------
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_release_extract(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    """Extract releases from the captures landed under ``landing`` (a folder of
+    api_responses files) and return the release table."""
+    from fleetlens.streaming import jobs
+    root = root or run_folder(spark, "stream_releases")
+    _drain(jobs.release_extract(tables.stream_table(spark, landing, "api_responses"), root))
+    return jobs.read_parquet_table(spark, root, jobs.RELEASES_SCHEMA)
+
+
+def streaming_latest_releases(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    from fleetlens.streaming import jobs
+    root = root or run_folder(spark, "stream_latest")
+    _drain(jobs.latest_releases(tables.stream_table(spark, landing, "api_responses"), root))
+    return jobs.latest_snapshot(spark, root).read()
+
+
+def streaming_fetch_health(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    from fleetlens.streaming import jobs
+    root = root or run_folder(spark, "stream_health")
+    _drain(jobs.fetch_health(tables.stream_table(spark, landing, "api_responses"), root))
+    return jobs.read_fetch_health(spark, root)
+
+
+def streaming_platform_classify(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    from fleetlens.streaming import jobs
+    root = root or run_folder(spark, "stream_platforms")
+    _drain(jobs.platform_classify(tables.stream_table(spark, landing, "host_reports"), root))
+    return jobs.read_platforms(spark, root)
+
+
+def streaming_checksum_verify(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    from fleetlens.streaming import jobs
+    root = root or run_folder(spark, "stream_checksums")
+    _drain(jobs.checksum_verify(tables.stream_table(spark, landing, "artifact_files"),
+                                tables.stream_table(spark, landing, "artifact_digests"), root))
+    return jobs.read_verification(spark, root)
+
+
+def streaming_fleet_audit(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+    from fleetlens.streaming import jobs
+    root = root or run_folder(spark, "stream_audit")
+    _drain(jobs.fleet_audit(tables.stream_table(spark, landing, "install_reports"),
+                            tables.stream_table(spark, landing, "api_responses"), root))
+    return jobs.read_actions(spark, root)

@@ -49,11 +49,15 @@ def verify_checksums(files: DataFrame, digest_files: DataFrame) -> DataFrame:
     Digests without a file are ignored.  Files are hashed before the join, so
     the join moves (path, hash) pairs only.
     """
+    return verify_hashed(_hashed(files), digest_files)
+
+
+def verify_hashed(hashed: DataFrame, digest_files: DataFrame) -> DataFrame:
+    """``verify_checksums`` for files already reduced to (path, actual_sha256)."""
     unverifiable = digests.is_unverifiable(F.col("body"))
     parsed = digest_files.select(
         F.col("path").alias("_digest_path"), unverifiable.alias("unverifiable"),
         F.when(~unverifiable, digests.expected_sha256(F.col("body"))).alias("expected_sha256"))
-    hashed = _hashed(files)
     joined = hashed.join(parsed, F.concat(hashed["path"], F.lit(digests.DIGEST_SUFFIX)) == parsed["_digest_path"],
                          "left")
     outcome = (F.when(F.col("_digest_path").isNull(), F.lit(NO_DIGEST))

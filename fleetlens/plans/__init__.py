@@ -1,0 +1 @@
+"""The installer's modes composed from several operators, over the whole fleet."""

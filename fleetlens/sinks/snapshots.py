@@ -1,0 +1,109 @@
+"""Keyed snapshot tables with idempotent upserts.
+
+A snapshot holds one row per key: the row with the greatest ``order``
+tuple among every row ever merged.  That rule is commutative and idempotent,
+so batches may arrive in any order and a replayed batch changes nothing.
+
+Storage is copy-on-write by hash bucket.  Rows live in Parquet folders, one
+per bucket; a merge rewrites only the buckets its batch touches, into a new
+folder, and then commits by writing one new entry to the table's log.  The
+log entry names the folder of every bucket and the ids of the batches merged
+so far.  A merge that stops before its log entry is written leaves only an
+unreferenced folder; the next attempt writes a fresh one, so a restart
+neither loses nor doubles a batch.  Readers only follow the newest log entry.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetlens.operators.state import latest_per_key
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("buckets", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("batches", T.ArrayType(T.StringType())),
+])
+
+BUCKET = "_bucket"
+
+
+class KeyedSnapshot:
+    """A snapshot table under ``root`` keyed by ``keys``, newest by ``order``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+                 order: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.order = list(order)
+        self.buckets = buckets
+
+    # -- log ---------------------------------------------------------------
+
+    def _log_path(self, version: int) -> str:
+        return f"{self.root}/_log/v{version:020d}"
+
+    def _head(self):
+        """The newest committed log entry as (version, buckets, batches)."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/*")
+        except Exception as err:  # no log yet: an empty table
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return 0, {}, []
+            raise
+        row = log.orderBy(F.col("version").desc()).limit(1).collect()
+        if not row:
+            return 0, {}, []
+        head = row[0]
+        return head["version"], {int(k): v for k, v in (head["buckets"] or {}).items()}, list(head["batches"] or [])
+
+    def _commit(self, version: int, buckets: dict[int, str], batches: list[str]) -> None:
+        entry = self.spark.createDataFrame([(version, {str(k): v for k, v in buckets.items()}, batches)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").json(self._log_path(version))
+
+    # -- reading -----------------------------------------------------------
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        _, buckets, _ = self._head()
+        return self._read(sorted(set(buckets.values())))
+
+    def merged_batches(self) -> list[str]:
+        return self._head()[2]
+
+    # -- merging -----------------------------------------------------------
+
+    def _bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Upsert ``batch``; returns False when ``batch_id`` was already merged."""
+        version, buckets, batches = self._head()
+        if batch_id in batches:
+            return False
+        rows = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket_of()).persist()
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if touched:
+            old = self._read(sorted({buckets[b] for b in touched if b in buckets}))
+            old = old.withColumn(BUCKET, self._bucket_of()).filter(F.col(BUCKET).isin(touched))
+            merged = latest_per_key(old.unionByName(rows), [*self.keys], self.order)
+            folder = f"{self.root}/data/{uuid.uuid4().hex}"
+            (merged.repartition(F.col(BUCKET)).write.mode("errorifexists")
+             .partitionBy(BUCKET).parquet(folder))
+            for b in touched:
+                buckets[b] = f"{folder}/{BUCKET}={b}"
+        self._commit(version + 1, buckets, [*batches, batch_id])
+        rows.unpersist()
+        return True

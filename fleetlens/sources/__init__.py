@@ -8,6 +8,7 @@ from fleetlens.sources.tables import (
     host_reports,
     install_reports,
     read_table,
+    stream_path,
     stream_table,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "host_reports",
     "install_reports",
     "read_table",
+    "stream_path",
     "stream_table",
 ]

@@ -83,11 +83,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a stream of newly arriving Parquet files."""
+    """Read one input table as a stream of newly arriving Parquet files.
+
+    The table may be a folder of Parquet files that grows as data lands or
+    a single file; files are picked up in modification-time order.
+    """
+    return stream_path(spark, f"{table_path(folder, name)}*", name, max_files_per_trigger)
+
+
+def stream_path(spark: SparkSession, path: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files of table ``name`` landing under ``path`` (a folder or glob)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(path)
 
 
 def api_responses(spark: SparkSession, folder: str) -> DataFrame:
