@@ -251,47 +251,53 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def streaming_release_extract(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+def streaming_release_extract(spark: SparkSession, landing: str, root: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Extract releases from the captures landed under ``landing`` (a folder of
     api_responses files) and return the release table."""
     from fleetlens.streaming import jobs
     root = root or run_folder(spark, "stream_releases")
-    _drain(jobs.release_extract(tables.stream_table(spark, landing, "api_responses"), root))
+    _drain(jobs.release_extract(tables.stream_table(spark, landing, "api_responses", max_files_per_trigger), root))
     return jobs.read_parquet_table(spark, root, jobs.RELEASES_SCHEMA)
 
 
-def streaming_latest_releases(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+def streaming_latest_releases(spark: SparkSession, landing: str, root: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     from fleetlens.streaming import jobs
     root = root or run_folder(spark, "stream_latest")
-    _drain(jobs.latest_releases(tables.stream_table(spark, landing, "api_responses"), root))
+    _drain(jobs.latest_releases(tables.stream_table(spark, landing, "api_responses", max_files_per_trigger), root))
     return jobs.latest_snapshot(spark, root).read()
 
 
-def streaming_fetch_health(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+def streaming_fetch_health(spark: SparkSession, landing: str, root: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     from fleetlens.streaming import jobs
     root = root or run_folder(spark, "stream_health")
-    _drain(jobs.fetch_health(tables.stream_table(spark, landing, "api_responses"), root))
+    _drain(jobs.fetch_health(tables.stream_table(spark, landing, "api_responses", max_files_per_trigger), root))
     return jobs.read_fetch_health(spark, root)
 
 
-def streaming_platform_classify(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+def streaming_platform_classify(spark: SparkSession, landing: str, root: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     from fleetlens.streaming import jobs
     root = root or run_folder(spark, "stream_platforms")
-    _drain(jobs.platform_classify(tables.stream_table(spark, landing, "host_reports"), root))
+    _drain(jobs.platform_classify(tables.stream_table(spark, landing, "host_reports", max_files_per_trigger), root))
     return jobs.read_platforms(spark, root)
 
 
-def streaming_checksum_verify(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+def streaming_checksum_verify(spark: SparkSession, landing: str, root: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     from fleetlens.streaming import jobs
     root = root or run_folder(spark, "stream_checksums")
-    _drain(jobs.checksum_verify(tables.stream_table(spark, landing, "artifact_files"),
-                                tables.stream_table(spark, landing, "artifact_digests"), root))
+    _drain(jobs.checksum_verify(tables.stream_table(spark, landing, "artifact_files", max_files_per_trigger),
+                                tables.stream_table(spark, landing, "artifact_digests", max_files_per_trigger), root))
     return jobs.read_verification(spark, root)
 
 
-def streaming_fleet_audit(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:
+def streaming_fleet_audit(spark: SparkSession, landing: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     from fleetlens.streaming import jobs
     root = root or run_folder(spark, "stream_audit")
-    _drain(jobs.fleet_audit(tables.stream_table(spark, landing, "install_reports"),
-                            tables.stream_table(spark, landing, "api_responses"), root))
+    _drain(jobs.fleet_audit(tables.stream_table(spark, landing, "install_reports", max_files_per_trigger),
+                            tables.stream_table(spark, landing, "api_responses", max_files_per_trigger), root))
     return jobs.read_actions(spark, root)

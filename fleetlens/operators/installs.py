@@ -260,3 +260,8 @@ SELECT product, current_version, hosts, hosts / sum(hosts) OVER (PARTITION BY pr
 
 ACTION_SUMMARY_SQL = f"""{DECISIONS_WITH}
 SELECT product, action, count(*) AS hosts FROM decisions GROUP BY 1, 2"""
+
+INSTALL_STATE_SQL = f"""WITH {CURRENT_INSTALLS_SQL}
+SELECT host_id, product, report_id, reported_at, received_at, version_banner, pinned_version, force,
+       unit_installed, service_running, skip_geo_data, config_dir
+FROM current_installs"""

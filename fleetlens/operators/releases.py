@@ -191,3 +191,14 @@ ordered AS (
   WINDOW w AS (PARTITION BY product ORDER BY fetched_at, response_id))
 SELECT response_id, product, fetched_at, release_version, previous_version
 FROM ordered WHERE previous_version IS NOT NULL AND {greater_sql('p_', 'v_')}"""
+
+STREAMING_FETCH_HEALTH_SQL = f"""WITH {CAPTURES_SQL},
+arrivals AS (SELECT DISTINCT response_id, received_at FROM api_responses),
+timed AS (SELECT c.*, date_trunc('hour', c.fetched_at) AS window_start, a.received_at
+          FROM captures c JOIN arrivals a USING (response_id))
+SELECT product, window_start,
+       count(*) FILTER (WHERE received_at < window_start + INTERVAL 2 HOURS AND outcome = 'ok') AS ok,
+       count(*) FILTER (WHERE received_at < window_start + INTERVAL 2 HOURS AND outcome = 'http_error') AS http_error,
+       count(*) FILTER (WHERE received_at < window_start + INTERVAL 2 HOURS AND outcome = 'no_tag') AS no_tag,
+       count(*) FILTER (WHERE received_at >= window_start + INTERVAL 2 HOURS) AS late
+FROM timed GROUP BY 1, 2"""

@@ -76,9 +76,10 @@ class KeyedSnapshot:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self) -> DataFrame:
-        """The current table."""
+        """The current table, key columns first."""
         _, buckets, _ = self._head()
-        return self._read(sorted(set(buckets.values())))
+        rest = [c for c in self.schema.fieldNames() if c not in self.keys]
+        return self._read(sorted(set(buckets.values()))).select(*self.keys, *rest)
 
     def merged_batches(self) -> list[str]:
         return self._head()[2]

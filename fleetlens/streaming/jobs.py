@@ -100,26 +100,34 @@ RELEASES_SCHEMA = T.StructType([
 HEALTH_SCHEMA = T.StructType([
     T.StructField("product", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
-    T.StructField("arrival", T.StructType([T.StructField("start", T.TimestampType()),
-                                           T.StructField("end", T.TimestampType())])),
+    T.StructField("arrival_start", T.TimestampType()),
     T.StructField("ok", T.LongType()),
     T.StructField("http_error", T.LongType()),
     T.StructField("no_tag", T.LongType()),
     T.StructField("late", T.LongType()),
+    T.StructField("epoch", T.LongType()),
 ])
 
 
+def health_snapshot(spark: SparkSession, root: str) -> KeyedSnapshot:
+    return KeyedSnapshot(spark, f"{root.rstrip('/')}/table", HEALTH_SCHEMA,
+                         ["product", "window_start", "arrival_start"], ["epoch"])
+
+
 def fetch_health(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Counts per product and UTC fetch hour, split into on-time outcomes and
     late captures.
 
     Counts are grouped by (product, fetch hour, arrival hour).  The arrival
-    hour is an event-time window on received_at, so the watermark closes each
-    group an hour or so after it stops receiving rows and the state stays
-    bounded however late a capture is for its fetch hour.  Closed groups are
-    appended to ``<root>/table``; ``read_fetch_health`` adds them up.
+    hour is an event-time window on received_at, so the watermark drops each
+    group's state an hour or so after it stops receiving rows, however late
+    a capture is for its fetch hour.  In update mode every micro-batch emits
+    the groups it changed, upserted by batch into ``<root>/table`` (a group's
+    counts only grow, so the newest emission is the whole count);
+    ``read_fetch_health`` adds up the arrival hours of each fetch hour.
     """
-    table, checkpoint = _paths(root)
+    spark = captures.sparkSession
+    snapshot = health_snapshot(spark, root)
     rows = (_deduplicated_captures(captures)
             .withColumn("window_start", utc_hour_start(F.col("fetched_at")))
             .withColumn("_late", F.col("received_at") >= F.col("window_start") + ON_TIME_WITHIN))
@@ -129,12 +137,19 @@ def fetch_health(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -
                    F.count_if(on_time & (F.col("outcome") == releases.HTTP_ERROR)).alias("http_error"),
                    F.count_if(on_time & (F.col("outcome") == releases.NO_TAG)).alias("no_tag"),
                    F.count_if(F.col("_late")).alias("late")))
-    writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer).start(table)
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        rows = batch.select("product", "window_start", F.col("arrival.start").alias("arrival_start"),
+                            "ok", "http_error", "no_tag", "late", F.lit(epoch).cast("long").alias("epoch"))
+        snapshot.merge(rows, f"epoch-{epoch}")
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
+    return trigger.apply(writer).start()
 
 
 def read_fetch_health(spark: SparkSession, root: str) -> DataFrame:
-    parts = read_parquet_table(spark, root, HEALTH_SCHEMA)
+    parts = health_snapshot(spark, root).read()
     return (parts.groupBy("product", "window_start")
             .agg(*[F.sum(c).alias(c) for c in ("ok", "http_error", "no_tag", "late")]))
 
