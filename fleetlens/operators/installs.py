@@ -37,12 +37,19 @@ def parse_version_banners(install_reports: DataFrame) -> DataFrame:
                     versions.part(F.col("current_version"), 3).alias("patch")))
 
 
-def current_installs(install_reports: DataFrame) -> DataFrame:
+DECISION_INPUTS = ["version_banner", "pinned_version", "force"]
+
+
+def current_installs(install_reports: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The newest report per (host_id, product), by (reported_at, report_id).
 
     A newer report without a banner (the product was removed) replaces an
-    older installed state.
+    older installed state.  ``columns`` limits the carried columns so the scan
+    reads only those.
     """
+    if columns is not None:
+        install_reports = install_reports.select(*STATE_KEYS, *REPORT_ORDER,
+                                                 *[c for c in columns if c not in REPORT_ORDER])
     return latest_per_key(install_reports, STATE_KEYS, REPORT_ORDER)
 
 
@@ -94,7 +101,7 @@ AUDIT_COLUMNS = ["host_id", "product", "current_version", "target_version", "act
 
 def audit_versions(install_reports: DataFrame, latest: DataFrame) -> DataFrame:
     """Keep, install, upgrade, force or pin, for every current install state."""
-    return decide_actions(current_installs(install_reports), latest).select(*AUDIT_COLUMNS)
+    return decide_actions(current_installs(install_reports, DECISION_INPUTS), latest).select(*AUDIT_COLUMNS)
 
 
 NOT_INSTALLED, LOOKUP_FAILED, UPDATE_AVAILABLE, NO_NEW_VERSION = (
@@ -104,7 +111,8 @@ NOT_INSTALLED, LOOKUP_FAILED, UPDATE_AVAILABLE, NO_NEW_VERSION = (
 def fleet_update_check(install_reports: DataFrame, latest: DataFrame) -> DataFrame:
     """The installer's check mode for every current install state.  Unlike
     the install decision it ignores ``force`` and first needs the service unit."""
-    df = _decision_columns(with_latest(current_installs(install_reports), latest))
+    df = _decision_columns(with_latest(current_installs(install_reports, [*DECISION_INPUTS, "unit_installed"]),
+                                       latest))
     verdict = (F.when(~F.coalesce(F.col("unit_installed"), F.lit(False)), F.lit(NOT_INSTALLED))
                .when(_has_pin(F.col("pinned_version")), F.lit(PINNED))
                .when(F.col("latest_version").isNull(), F.lit(LOOKUP_FAILED))
@@ -122,7 +130,7 @@ def fleet_removal_check(install_reports: DataFrame) -> DataFrame:
     """The installer's remove mode for every current install state."""
     unit = F.coalesce(F.col("unit_installed"), F.lit(False))
     running = F.coalesce(F.col("service_running"), F.lit(False))
-    return (current_installs(install_reports)
+    return (current_installs(install_reports, ["unit_installed", "service_running"])
             .select("host_id", "product",
                     F.when(unit, F.lit(REMOVE)).otherwise(F.lit(NOT_INSTALLED)).alias("verdict"),
                     (unit & running).alias("stop_first")))
@@ -138,7 +146,7 @@ def pinned_downgrades(audit: DataFrame) -> DataFrame:
 
 def hosts_ahead(install_reports: DataFrame, latest: DataFrame) -> DataFrame:
     """Current states running a valid version above the product's valid latest release."""
-    df = with_latest(current_installs(install_reports), latest)
+    df = with_latest(current_installs(install_reports, ["version_banner"]), latest)
     df = df.withColumn("current_version", versions.banner_version(F.col("version_banner")))
     ahead = versions.version_key(F.col("current_version")) > versions.version_key(F.col("latest_version"))
     return df.filter(ahead).select("host_id", "product", "current_version", "latest_version")
@@ -150,7 +158,7 @@ def version_adoption(install_reports: DataFrame) -> DataFrame:
     The share divides by a per-product total computed on the already grouped
     rows, so the window holds one row per version, never one per host.
     """
-    installed = (current_installs(install_reports)
+    installed = (current_installs(install_reports, ["version_banner"])
                  .filter(F.col("version_banner").isNotNull())
                  .select("product", versions.banner_version(F.col("version_banner")).alias("current_version")))
     counts = installed.groupBy("product", "current_version").agg(F.count(F.lit(1)).alias("hosts"))
