@@ -41,8 +41,11 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
     for c in carry:
         inner = inner.withColumn(f"_nb_lag_{c}", F.lag(c).over(inner_w))
 
+    # The per-bucket summary is taken from the windowed rows, which are already
+    # partitioned by (key, bucket): no second shuffle of the input, and the
+    # join below reuses the same exchange.
     last = (F.max_by if not reverse else F.min_by)(F.struct(*carry), F.struct(*order))
-    stats = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_nb_n"), last.alias("_nb_last"))
+    stats = inner.groupBy(*keys, b).agg(F.max("_nb_rn").alias("_nb_n"), last.alias("_nb_last"))
     bucket_w = Window.partitionBy(*keys).orderBy(F.col(b).desc() if reverse else F.col(b).asc())
     stats = stats.select(
         *keys, b,

@@ -44,6 +44,7 @@ class KeyedSnapshot:
         self.keys = list(keys)
         self.order = list(order)
         self.buckets = buckets
+        self._known_head = None
 
     # -- log ---------------------------------------------------------------
 
@@ -51,7 +52,15 @@ class KeyedSnapshot:
         return f"{self.root}/_log/v{version:020d}"
 
     def _head(self):
-        """The newest committed log entry as (version, buckets, batches)."""
+        """The newest committed log entry as (version, buckets, batches).
+
+        The entry this object committed last is kept in memory; a writer
+        that loses a race on the next version number fails on the existing
+        log entry and starts over from the stored log.
+        """
+        if self._known_head is not None:
+            version, buckets, batches = self._known_head
+            return version, dict(buckets), list(batches)
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/*")
         except Exception as err:  # no log yet: an empty table
@@ -66,7 +75,12 @@ class KeyedSnapshot:
 
     def _commit(self, version: int, buckets: dict[int, str], batches: list[str]) -> None:
         entry = self.spark.createDataFrame([(version, {str(k): v for k, v in buckets.items()}, batches)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(self._log_path(version))
+        try:
+            entry.coalesce(1).write.mode("errorifexists").json(self._log_path(version))
+        except Exception:
+            self._known_head = None
+            raise
+        self._known_head = (version, dict(buckets), list(batches))
 
     # -- reading -----------------------------------------------------------
 
