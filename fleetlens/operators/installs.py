@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import versions
 from fleetlens.operators.releases import CAPTURES_SQL, LATEST_SQL, greater_sql, version_parts_sql
-from fleetlens.operators.state import latest_per_key
+from fleetlens.operators.state import distinct_count, latest_per_key
 
 PINNED, NO_RELEASE, FORCED, INVALID_VERSION, INSTALL, UPGRADE, KEEP = (
     "pinned", "no_release", "forced", "invalid_version", "install", "upgrade", "keep")
@@ -171,19 +171,12 @@ def action_summary(audit: DataFrame) -> DataFrame:
     return audit.groupBy("product", "action").agg(F.count(F.lit(1)).alias("hosts"))
 
 
-def approx_version_reach(install_reports: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct hosts that ever reported each installed version.
-
-    HyperLogLog++ sketches merge partially before the shuffle, so a version
-    reported by most of the fleet costs one sketch per partition, not one row
-    per host.  ``relative_error`` is the sketch's relative standard deviation.
-    """
+def approx_version_reach(install_reports: DataFrame) -> DataFrame:
+    """Distinct hosts that ever reported each installed version."""
     rows = (install_reports.filter(F.col("version_banner").isNotNull())
             .select("product", versions.banner_version(F.col("version_banner")).alias("current_version"),
                     "host_id"))
-    return (rows.groupBy("product", "current_version")
-            .agg(F.approx_count_distinct("host_id", relative_error).alias("hosts")))
-
+    return distinct_count(rows, ["product", "current_version"], "host_id", "hosts")
 
 # DuckDB SQL over the input tables, stating what the install jobs return.
 
