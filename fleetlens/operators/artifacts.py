@@ -236,3 +236,46 @@ WITH assets AS (
   FROM artifact_files)
 SELECT asset, count(*) AS copies, count(DISTINCT h) AS variants, count(DISTINCT h) = 1 AS consistent
 FROM assets GROUP BY asset"""
+
+# The SQL below also needs the archives' expansion, which SQL cannot compute:
+# a view ``archive_members`` with the columns of ``expand_archives``.
+
+PRODUCT_OF_PATH_SQL = (r"CASE WHEN contains(regexp_extract(path, '[^/]*$'), '-linux-') "
+                       r"THEN regexp_extract(regexp_extract(path, '[^/]*$'), '(?s)^(.*)-linux-', 1) "
+                       r"ELSE regexp_extract(path, '[^/]*$') END")
+
+VERIFIED_MEMBERS_SQL = f"""WITH {VERIFIED_SQL}
+SELECT m.* FROM archive_members m WHERE m.path IN (SELECT path FROM verified WHERE outcome = 'ok')"""
+
+ARCHIVE_COMPLETENESS_SQL = f"""
+WITH m AS (SELECT *, {PRODUCT_OF_PATH_SQL} AS p FROM archive_members WHERE outcome = 'ok')
+SELECT path, any_value(p) AS product,
+       bool_or(member = p) AS has_binary, bool_or(member = p || 'ctl') AS has_ctl,
+       bool_or(member = 'geoip.dat') AS has_geoip, bool_or(member = 'geosite.dat') AS has_geosite,
+       bool_or(member = 'systemd/system/' || p || '.service')
+         AND bool_or(member = 'systemd/system/' || p || '@.service') AS has_units,
+       count(*) AS members, sum(size) AS expanded_bytes,
+       bool_or(member = p) AND bool_or(member = 'geoip.dat') AND bool_or(member = 'geosite.dat')
+         AND bool_or(member = 'systemd/system/' || p || '.service')
+         AND bool_or(member = 'systemd/system/' || p || '@.service') AS complete
+FROM m GROUP BY path"""
+
+PLACEMENTS_SQL = f"""
+placements AS (
+  SELECT path, member, outcome,
+         CASE WHEN member = p OR member = p || 'ctl' THEN '/usr/local/bin/' || member
+              WHEN member IN ('geoip.dat', 'geosite.dat') THEN '/usr/local/share/' || p || '/' || member
+              WHEN member IN ('systemd/system/' || p || '.service', 'systemd/system/' || p || '@.service')
+                THEN '/etc/systemd/system/' || regexp_extract(member, '[^/]*$') END AS destination,
+         CASE WHEN member = p OR member = p || 'ctl' THEN '755'
+              WHEN member IN ('geoip.dat', 'geosite.dat', 'systemd/system/' || p || '.service',
+                              'systemd/system/' || p || '@.service') THEN '644' END AS mode
+  FROM (SELECT *, {PRODUCT_OF_PATH_SQL} AS p FROM archive_members)),
+local_install AS (
+  SELECT path, member, destination, mode, outcome FROM placements
+  WHERE outcome <> 'ok' OR destination IS NOT NULL
+  UNION ALL
+  SELECT path, NULL, NULL, NULL, 'nothing_to_install' FROM placements
+  WHERE outcome = 'ok' GROUP BY path HAVING count(destination) = 0)"""
+
+LOCAL_ARCHIVE_INSTALL_SQL = f"WITH {PLACEMENTS_SQL} SELECT * FROM local_install"
