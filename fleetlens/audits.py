@@ -28,10 +28,9 @@ MAX_BROADCAST_PATHS = 2_000_000
 # -- releases ---------------------------------------------------------------
 
 def _releases(spark: SparkSession, folder: str) -> DataFrame:
-    """The releases table, written once per run.  Parsing the raw responses is
-    the expensive step; every release job reads the stored rows instead of
-    re-parsing, and filters on stored columns cannot drag the parser into a
-    pushed-down predicate."""
+    """The releases table, written once per run.  Jobs that filter releases
+    before ordering them read the stored rows: a filter on parsed columns
+    would otherwise be pushed into the parsing step and repeat it."""
     rows = releases.extract_releases(tables.api_responses(spark, folder))
     return write_table(rows, run_folder(spark, "releases"))
 
@@ -40,16 +39,20 @@ def extract_releases(spark: SparkSession, folder: str) -> DataFrame:
     return _releases(spark, folder)
 
 
+def _captures(spark: SparkSession, folder: str) -> DataFrame:
+    return releases.classify_captures(tables.api_responses(spark, folder))
+
+
 def latest_releases(spark: SparkSession, folder: str) -> DataFrame:
-    return releases.latest_releases(_releases(spark, folder))
+    return releases.latest_releases(_captures(spark, folder))
 
 
 def release_history(spark: SparkSession, folder: str) -> DataFrame:
-    return releases.release_history(_releases(spark, folder))
+    return releases.release_history(_captures(spark, folder))
 
 
 def fetch_health_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return releases.fetch_health_daily(_releases(spark, folder))
+    return releases.fetch_health_daily(releases.extract_releases(tables.api_responses(spark, folder)))
 
 
 def latest_version_regressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +66,7 @@ def approx_capture_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # -- installs ---------------------------------------------------------------
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return releases.latest_releases(_releases(spark, folder))
+    return releases.latest_releases(_captures(spark, folder))
 
 
 def parse_version_banners(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,16 +12,32 @@ STATUS_LINE = r"^[^ \t\n]*[ \t]+([0-9]{3})(?![0-9])"
 
 # Leading header blocks: each starts with "HTTP/" and ends at a blank CRLF line.
 HEADER_BLOCKS = r"(?s)^(?:HTTP/.*?\r\n\r\n)+"
+LEADING_HEADERS = r"(?s)^((?:HTTP/.*?\r\n\r\n)*)"
+
+# Characters searched for header blocks before falling back to the whole text.
+HEADER_PREFIX = 16_384
 
 
 def http_status(raw: Column) -> Column:
-    """Status code as an int; null when the first line lacks one."""
-    return F.regexp_extract(raw, STATUS_LINE, 1).try_cast("int")
+    """Status code as an int; null when the first line lacks one.  Only the
+    first line is handed to the regex engine, not the whole response."""
+    return F.regexp_extract(F.substring_index(raw, "\n", 1), STATUS_LINE, 1).try_cast("int")
 
 
 def response_body(raw: Column) -> Column:
-    """The text after all leading header blocks."""
-    return F.regexp_replace(raw, HEADER_BLOCKS, "")
+    """The text after all leading header blocks.
+
+    Header blocks are matched in the first ``HEADER_PREFIX`` characters only,
+    so a response with a large body is not copied through the regex engine.
+    The result equals matching the whole text: a block that could continue
+    past the prefix leaves the remaining text starting with "HTTP/", and
+    only then is the whole text matched.
+    """
+    headers = F.regexp_extract(F.substring(raw, 1, HEADER_PREFIX), LEADING_HEADERS, 1)
+    start = F.length(headers) + 1
+    maybe_more = F.substring(raw, start, F.lit(5)) == "HTTP/"
+    return (F.when(maybe_more, F.regexp_replace(raw, HEADER_BLOCKS, ""))
+            .otherwise(F.substring(raw, start, F.lit(2**31 - 1))))
 
 
 def top_level_string(body: Column, key: str) -> Column:

@@ -24,17 +24,20 @@ def classify_captures(api_responses: DataFrame) -> DataFrame:
     """Per-row release extraction, without removing repeated deliveries.
 
     Narrow (no shuffle): the large ``raw`` column is read, parsed and dropped
-    in the same stage.  Extra input columns such as ``received_at`` are kept.
+    in the same stage.  Status and tag are computed once as columns and the
+    outcome refers to them, so the parse is not repeated per use.  Extra
+    input columns such as ``received_at`` are kept.
     """
-    status = http.http_status(F.col("raw"))
-    tag = http.top_level_string(http.response_body(F.col("raw")), "tag_name")
+    keep = [c for c in api_responses.columns if c != "raw"]
+    parsed = api_responses.select(
+        *keep,
+        http.http_status(F.col("raw")).alias("http_status"),
+        http.top_level_string(http.response_body(F.col("raw")), "tag_name").alias("_tag"))
+    status, tag = F.col("http_status"), F.col("_tag")
     outcome = (F.when(status.isNull() | (status < 200) | (status > 299), F.lit(HTTP_ERROR))
                .when(tag.isNull() | (tag == ""), F.lit(NO_TAG))
                .otherwise(F.lit(OK)))
-    keep = [c for c in api_responses.columns if c != "raw"]
-    return (api_responses
-            .withColumn("http_status", status)
-            .withColumn("outcome", outcome)
+    return (parsed.withColumn("outcome", outcome)
             .withColumn("release_version", F.when(F.col("outcome") == OK, versions.normalize_version(tag)))
             .select(*keep, "http_status", "release_version", "outcome"))
 
@@ -52,21 +55,30 @@ def extract_releases(api_responses: DataFrame) -> DataFrame:
 def latest_releases(releases: DataFrame) -> DataFrame:
     """Each product's latest release: the successful capture with the greatest
     (fetched_at, response_id) -- the most recently fetched, not the highest
-    version.  Accepts extracted captures with or without repeated deliveries."""
-    picked = F.max_by(F.struct("release_version", "fetched_at", "response_id"),
-                      F.struct("fetched_at", "response_id")).alias("_latest")
-    return (releases.filter(F.col("outcome") == OK)
-            .groupBy("product").agg(picked)
+    version.  Accepts extracted captures with or without repeated deliveries.
+
+    Unsuccessful captures get a null ordering, which ``max_by`` ignores,
+    instead of being filtered out: a filter would be pushed into the parsing
+    step and repeat it.  Products with no successful capture are dropped
+    after the aggregate.
+    """
+    ordering = F.when(F.col("outcome") == OK, F.struct("fetched_at", "response_id"))
+    picked = F.max_by(F.struct("release_version", "fetched_at", "response_id"), ordering).alias("_latest")
+    return (releases.groupBy("product").agg(picked)
+            .filter(F.col("_latest").isNotNull())
             .select("product", "_latest.release_version", "_latest.fetched_at", "_latest.response_id"))
 
 
 def release_history(releases: DataFrame) -> DataFrame:
-    """Every release a product's API announced, first and last seen."""
-    return (releases.filter(F.col("outcome") == OK)
-            .groupBy("product", "release_version")
-            .agg(F.min("fetched_at").alias("first_seen"),
-                 F.max("fetched_at").alias("last_seen"),
-                 F.count_distinct("response_id").alias("captures")))
+    """Every release a product's API announced, first and last seen.  Only
+    successful captures carry a version; the group of the others is dropped
+    after the aggregate, for the same reason as in ``latest_releases``."""
+    ok = F.col("outcome") == OK
+    return (releases.groupBy("product", "release_version")
+            .agg(F.min(F.when(ok, F.col("fetched_at"))).alias("first_seen"),
+                 F.max(F.when(ok, F.col("fetched_at"))).alias("last_seen"),
+                 F.count_distinct(F.when(ok, F.col("response_id"))).alias("captures"))
+            .filter(F.col("captures") > 0))
 
 
 def fetch_health_daily(releases: DataFrame) -> DataFrame:
