@@ -39,6 +39,13 @@ RELEASE_CASES = [
     (HEAD + '{"tag_name":"v5.1.0-rc.2"}', "ok", "v5.1.0-rc.2", 200),
     ("HTTP/2 2000 \r\n\r\n{\"tag_name\":\"v1.0.0\"}", "http_error", None, None),
     ("HTTP/2 304 \r\n\r\n", "http_error", None, 304),
+    # header blocks longer than the prefix the parser searches first
+    ("HTTP/1.1 200 Connection established\r\nx-pad: " + "a" * 20000 + "\r\n\r\n" + HEAD + '{"tag_name":"v1.2.3"}',
+     "ok", "v1.2.3", 200),
+    ("HTTP/1.1 200 OK\r\n\r\nHTTP/2 200 \r\nx-pad: " + "b" * 20000 + "\r\n\r\n{\"tag_name\":\"v2.0.0\"}",
+     "ok", "v2.0.0", 200),
+    (HEAD + '{"notes":"' + "n\u00e9 " * 10000 + '","tag_name":"v3.0.0"}', "ok", "v3.0.0", 200),
+    ("HTTP/2 200 \r\nx-pad: " + "c" * 20000, "no_tag", None, 200),
 ]
 
 
