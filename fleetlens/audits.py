@@ -20,9 +20,9 @@ from fleetlens.session import run_folder
 from fleetlens.sinks.tables import write_table
 from fleetlens.sources import tables
 
-# Verified archive paths broadcast to the expansion step at most; beyond
-# this the semi-join shuffles instead.
-MAX_BROADCAST_PATHS = 2_000_000
+# Verified archive paths broadcast to the expansion step at most (about
+# 30 MB of path text); beyond this the semi-join shuffles instead.
+MAX_BROADCAST_PATHS = 200_000
 
 
 # -- releases ---------------------------------------------------------------
@@ -104,6 +104,11 @@ def action_summary(spark: SparkSession, folder: str) -> DataFrame:
         installs.audit_versions(tables.install_reports(spark, folder), _latest(spark, folder)))
 
 
+def upgrade_waves(spark: SparkSession, folder: str) -> DataFrame:
+    return installs.upgrade_waves(
+        installs.audit_versions(tables.install_reports(spark, folder), _latest(spark, folder)))
+
+
 def approx_version_reach(spark: SparkSession, folder: str) -> DataFrame:
     return installs.approx_version_reach(tables.install_reports(spark, folder))
 
@@ -188,6 +193,10 @@ def local_archive_install(spark: SparkSession, folder: str) -> DataFrame:
     return artifacts.local_archive_install(artifacts.expand_archives(tables.artifact_files(spark, folder)))
 
 
+def archive_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return artifacts.archive_member_conflicts(artifacts.expand_archives(tables.artifact_files(spark, folder)))
+
+
 # -- fleet plans -------------------------------------------------------------
 
 def _archive_status(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

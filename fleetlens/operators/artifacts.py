@@ -186,6 +186,17 @@ def local_archive_install(expanded: DataFrame) -> DataFrame:
         F.when(nothing, F.lit(NOTHING_TO_INSTALL)).otherwise(F.col("outcome")).alias("outcome"))
 
 
+def archive_member_conflicts(expanded: DataFrame) -> DataFrame:
+    """Member names that occur more than once in one fully expanded archive.
+    Extracting such an archive keeps only the last copy, so the install
+    depends on entry order; ``copies`` counts the entries and ``variants``
+    their distinct contents."""
+    ok = expanded.filter(F.col("outcome") == archives.OK)
+    return (ok.groupBy("path", "member")
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("member_sha256").alias("variants"))
+            .filter(F.col("copies") > 1))
+
+
 def mirror_consistency(files: DataFrame) -> DataFrame:
     """Release assets whose copies on different mirrors differ in content."""
     hashed = files.select(paths.asset_of(F.col("path")).alias("asset"), sha256_hex(F.col("content")).alias("h"))
@@ -279,3 +290,7 @@ local_install AS (
   WHERE outcome = 'ok' GROUP BY path HAVING count(destination) = 0)"""
 
 LOCAL_ARCHIVE_INSTALL_SQL = f"WITH {PLACEMENTS_SQL} SELECT * FROM local_install"
+
+ARCHIVE_MEMBER_CONFLICTS_SQL = """
+SELECT path, member, count(*) AS copies, count(DISTINCT member_sha256) AS variants
+FROM archive_members WHERE outcome = 'ok' GROUP BY path, member HAVING count(*) > 1"""

@@ -166,6 +166,16 @@ def version_adoption(install_reports: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("hosts") / total)
 
 
+def upgrade_waves(audit: DataFrame) -> DataFrame:
+    """Hosts per product and version step (installed version to target) among
+    states that would fetch a release: install, upgrade, pinned or forced.
+    Each step is one rollout wave; ``hosts`` sizes it and ``actions`` lists
+    the actions behind it, sorted."""
+    moving = audit.filter(F.col("action").isin(INSTALL, UPGRADE, PINNED, FORCED))
+    return (moving.groupBy("product", "current_version", "target_version")
+            .agg(F.count(F.lit(1)).alias("hosts"), F.array_sort(F.collect_set("action")).alias("actions")))
+
+
 def action_summary(audit: DataFrame) -> DataFrame:
     """Hosts per product and audit action."""
     return audit.groupBy("product", "action").agg(F.count(F.lit(1)).alias("hosts"))
@@ -266,3 +276,7 @@ INSTALL_STATE_SQL = f"""WITH {CURRENT_INSTALLS_SQL}
 SELECT host_id, product, report_id, reported_at, received_at, version_banner, pinned_version, force,
        unit_installed, service_running, skip_geo_data, config_dir
 FROM current_installs"""
+
+UPGRADE_WAVES_SQL = f"""{DECISIONS_WITH}
+SELECT product, current_version, target_version, count(*) AS hosts, list_sort(list_distinct(list(action))) AS actions
+FROM decisions WHERE action IN ('install', 'upgrade', 'pinned', 'forced') GROUP BY 1, 2, 3"""
