@@ -19,7 +19,7 @@ from fleetlens.streaming.jobs import LATEST_SCHEMA, RELEASES_SCHEMA
 
 
 class ReleaseTables:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         root = root.rstrip("/")
         self.releases = KeyedSnapshot(spark, f"{root}/releases", RELEASES_SCHEMA, ["response_id"],
                                       ["response_id"], buckets)

@@ -28,16 +28,28 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("buckets", T.MapType(T.StringType(), T.StringType())),
     T.StructField("batches", T.ArrayType(T.StringType())),
+    T.StructField("bucket_count", T.IntegerType()),
 ])
 
+# Rows per bucket aimed at when the bucket count is chosen from the first
+# batch, and the bounds of that choice.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
+
 BUCKET = "_bucket"
 
 
 class KeyedSnapshot:
-    """A snapshot table under ``root`` keyed by ``keys``, newest by ``order``."""
+    """A snapshot table under ``root`` keyed by ``keys``, newest by ``order``.
+
+    ``buckets`` fixes the number of hash buckets; by default it is chosen
+    when the first batch is merged, from that batch's size, and kept in the
+    log from then on.  Pass it for a table whose first batch is much smaller
+    than the table will grow.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                 order: Sequence[str], buckets: int = 64):
+                 order: Sequence[str], buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -61,20 +73,28 @@ class KeyedSnapshot:
         if self._known_head is not None:
             version, buckets, batches = self._known_head
             return version, dict(buckets), list(batches)
+        version, buckets, batches, count = self._stored_head()
+        if count:
+            self.buckets = count
+        return version, buckets, batches
+
+    def _stored_head(self):
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/*")
         except Exception as err:  # no log yet: an empty table
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0, {}, []
+                return 0, {}, [], None
             raise
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
         if not row:
-            return 0, {}, []
+            return 0, {}, [], None
         head = row[0]
-        return head["version"], {int(k): v for k, v in (head["buckets"] or {}).items()}, list(head["batches"] or [])
+        buckets = {int(k): v for k, v in (head["buckets"] or {}).items()}
+        return head["version"], buckets, list(head["batches"] or []), head["bucket_count"]
 
     def _commit(self, version: int, buckets: dict[int, str], batches: list[str]) -> None:
-        entry = self.spark.createDataFrame([(version, {str(k): v for k, v in buckets.items()}, batches)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame(
+            [(version, {str(k): v for k, v in buckets.items()}, batches, self.buckets)], LOG_SCHEMA)
         try:
             entry.coalesce(1).write.mode("errorifexists").json(self._log_path(version))
         except Exception:
@@ -84,16 +104,29 @@ class KeyedSnapshot:
 
     # -- reading -----------------------------------------------------------
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _read_buckets(self, buckets: dict[int, str], wanted: Sequence[int] | None = None) -> DataFrame:
+        """Rows of the given buckets (all when ``wanted`` is None), with the
+        bucket column.  Each data folder is read once, pruned to the buckets
+        the log assigns to it."""
+        by_folder: dict[str, list[int]] = {}
+        for b, folder in buckets.items():
+            if wanted is None or b in wanted:
+                by_folder.setdefault(folder, []).append(b)
+        schema = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        parts = [self.spark.read.schema(schema).parquet(folder).filter(F.col(BUCKET).isin(bs))
+                 for folder, bs in sorted(by_folder.items())]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def read(self) -> DataFrame:
         """The current table, key columns first."""
         _, buckets, _ = self._head()
         rest = [c for c in self.schema.fieldNames() if c not in self.keys]
-        return self._read(sorted(set(buckets.values()))).select(*self.keys, *rest)
+        return self._read_buckets(buckets).select(*self.keys, *rest)
 
     def merged_batches(self) -> list[str]:
         return self._head()[2]
@@ -104,21 +137,27 @@ class KeyedSnapshot:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Upsert ``batch``; returns False when ``batch_id`` was already merged."""
+        """Upsert ``batch``; returns False when ``batch_id`` was already merged.
+
+        Old and new rows are shuffled once, by bucket; grouping by (bucket,
+        key) then needs no second shuffle, and each task writes whole buckets.
+        """
         version, buckets, batches = self._head()
         if batch_id in batches:
             return False
+        if self.buckets is None:
+            size = batch.count()
+            self.buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-size // ROWS_PER_BUCKET)))
         rows = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket_of()).persist()
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
         if touched:
-            old = self._read(sorted({buckets[b] for b in touched if b in buckets}))
-            old = old.withColumn(BUCKET, self._bucket_of()).filter(F.col(BUCKET).isin(touched))
-            merged = latest_per_key(old.unionByName(rows), [*self.keys], self.order)
+            old = self._read_buckets(buckets, touched)
+            combined = old.unionByName(rows).repartition(F.col(BUCKET))
+            merged = latest_per_key(combined, [BUCKET, *self.keys], self.order)
             folder = f"{self.root}/data/{uuid.uuid4().hex}"
-            (merged.repartition(F.col(BUCKET)).write.mode("errorifexists")
-             .partitionBy(BUCKET).parquet(folder))
+            merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
             for b in touched:
-                buckets[b] = f"{folder}/{BUCKET}={b}"
+                buckets[b] = folder
         self._commit(version + 1, buckets, [*batches, batch_id])
         rows.unpersist()
         return True
