@@ -9,9 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC for day and hour buckets, adaptive
-# execution for runtime join selection and skew splitting, and Arrow batches
-# bounded in bytes because a single release archive can be tens of megabytes.
+# execution for runtime join selection and skew splitting, Arrow batches
+# bounded in bytes because a single release archive can be tens of megabytes,
+# and RocksDB for streaming state (deduplication keys, open windows), which
+# keeps large state off the JVM heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
