@@ -288,7 +288,8 @@ def fleet_audit(install_reports: DataFrame, captures: DataFrame, root: str,
     micro-batch the actions of the affected states -- those with a new
     report, and every state of a product whose latest release changed -- are
     recomputed and upserted into the action table, ordered by batch so a
-    newer decision replaces an older one.
+    newer decision replaces an older one.  A batch replayed after a stop
+    recomputes every product it holds captures for.
     """
     spark = install_reports.sparkSession
     states, latest, actions = _audit_snapshots(spark, root)
@@ -309,12 +310,19 @@ def fleet_audit(install_reports: DataFrame, captures: DataFrame, root: str,
         new_latest = releases.latest_releases(
             batch.filter(F.col("kind") == "capture").withColumn("outcome", F.lit(releases.OK)))
         states.merge(reports, batch_id)
+        replayed = batch_id in latest.merged_batches()
+        before = None if replayed else latest.read().persist()
         latest.merge(new_latest, batch_id)
         current_latest = latest.read()
-        # Every product with a capture in this batch, whether or not its latest
-        # release moved: a superset of the changed products that stays right
-        # when a batch is replayed after a stop between two merges.
-        changed = new_latest.select("product").distinct()
+        if replayed:
+            # Stopped after this batch reached the latest table: the products
+            # that changed can no longer be told apart, so every product with
+            # a capture in the batch is recomputed.
+            changed = new_latest.select("product").distinct()
+        else:
+            # Only products whose latest release moved; captures repeating the
+            # current latest release leave their hosts alone.
+            changed = current_latest.join(before, [*current_latest.columns], "left_anti").select("product")
         touched = reports.select("host_id", "product").distinct()
         current = states.read()
         affected = (current.join(touched, ["host_id", "product"], "left_semi")
@@ -323,6 +331,8 @@ def fleet_audit(install_reports: DataFrame, captures: DataFrame, root: str,
         decided = (installs.decide_actions(affected, current_latest)
                    .select(*installs.AUDIT_COLUMNS, F.lit(epoch).cast("long").alias("epoch")))
         actions.merge(decided, batch_id)
+        if before is not None:
+            before.unpersist()
         batch.unpersist()
 
     both = pad(install_reports, "install").unionByName(pad(ok, "capture"))

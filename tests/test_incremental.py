@@ -121,3 +121,27 @@ def test_streaming_fetch_health_counts_each_capture_once(spark, folder, scratch)
     got = audits.streaming_fetch_health(spark, landing, f"{scratch}/h", max_files_per_trigger=1)
     total = got.select(F.sum(F.col("ok") + F.col("http_error") + F.col("no_tag") + F.col("late"))).first()[0]
     assert total == captures.select("response_id").distinct().count()
+
+
+def test_streaming_audit_resumes_after_stop_between_merges(spark, folder, scratch, monkeypatch):
+    reports, captures = tables.install_reports(spark, folder), tables.api_responses(spark, folder)
+    landing, root = f"{scratch}/landing", f"{scratch}/audit"
+    land(spark, reports, landing, "install_reports", 2)
+    land(spark, captures, landing, "api_responses", 2)
+    merge = KeyedSnapshot.merge
+    calls = {"actions": 0}
+
+    def stop_before_actions(self, batch, batch_id):
+        if self.root.endswith("/actions"):
+            calls["actions"] += 1
+            if calls["actions"] == 2:
+                raise RuntimeError("stopped")  # simulated crash inside the second micro-batch
+        return merge(self, batch, batch_id)
+
+    monkeypatch.setattr(KeyedSnapshot, "merge", stop_before_actions)
+    with pytest.raises(Exception):
+        audits.streaming_fleet_audit(spark, landing, root, max_files_per_trigger=1)
+    monkeypatch.undo()
+    got = audits.streaming_fleet_audit(spark, landing, root, max_files_per_trigger=1)
+    latest = releases.latest_releases(releases.classify_captures(captures))
+    assert spark_rows(got) == spark_rows(installs.audit_versions(reports, latest))
