@@ -26,7 +26,7 @@ def test_folder_round_trip(spark):
     good = make_zip([("core", b"binary"), ("geoip.dat", b"geo")])
     other = make_zip([("core", b"other build")])
     paths = {"core-linux-64.zip": good, "core-linux-32.zip": other, "core-linux-arm64-v8a.zip": good,
-             "core-linux-s390x.zip": b"<html>Not Found</html>"}  # an error page saved as an archive
+             "core-linux-s390x.zip": b"<html>Not Found</html>"}  # made-up error page saved as an archive
     for name, data in paths.items():
         with open(os.path.join(release, name), "wb") as f:
             f.write(data)

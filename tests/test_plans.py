@@ -67,3 +67,17 @@ def test_scans_are_pruned(spark, folder):
     plan = formatted(jobs(spark, folder)["audit_versions"])
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*)", plan)
     assert all("config_dir" not in s and "received_at" not in s for s in schemas)
+
+
+def test_hot_keys_reduce_before_shuffle(spark, folder):
+    """Newest-per-key and latest-release reductions combine on the map side,
+    and ordered neighbours are windowed per (key, hour), so a key holding a
+    large share of the rows is never gathered into one task whole."""
+    captures = tables.api_responses(spark, folder)
+    plan = formatted(releases.latest_releases(releases.classify_captures(captures)))
+    assert "partial_max_by" in plan
+    plan = formatted(platforms.classify_platforms(tables.host_reports(spark, folder)))
+    assert "partial_max_by" in plan
+    plan = formatted(releases.latest_version_regressions(releases.extract_releases(captures)))
+    windows = re.findall(r"Window[^\n]*\n(?:[^\n(][^\n]*\n)*", plan)
+    assert any("_nb_bucket" in w for w in windows)
