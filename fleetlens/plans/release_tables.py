@@ -1,9 +1,10 @@
 """The releases table and the latest-release table, kept current by batches
 of captures.
 
-Both are keyed snapshots (see ``fleetlens.sinks.snapshots``): releases by
-response_id, so each capture is stored once however often it is delivered,
-and latest releases by product, newest by (fetched_at, response_id).  Each
+Both are keyed tables (see ``fleetlens.sinks.snapshots``): releases by
+response_id, insert-once, so each capture is stored once however often it is
+delivered and a merge appends only new captures; latest releases by product,
+a snapshot kept newest by (fetched_at, response_id).  Each
 table records the batch ids it has merged, so a batch replayed after a stop
 between the two merges is applied to the table that missed it only.
 """
@@ -14,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import releases
-from fleetlens.sinks.snapshots import KeyedSnapshot
+from fleetlens.sinks.snapshots import InsertOnceTable, KeyedSnapshot
 from fleetlens.streaming.jobs import LATEST_SCHEMA, RELEASES_SCHEMA
 
 
 class ReleaseTables:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         root = root.rstrip("/")
-        self.releases = KeyedSnapshot(spark, f"{root}/releases", RELEASES_SCHEMA, ["response_id"],
-                                      ["response_id"], buckets)
+        self.releases = InsertOnceTable(spark, f"{root}/releases", RELEASES_SCHEMA, ["response_id"],
+                                        ["response_id"], buckets)
         self.latest = KeyedSnapshot(spark, f"{root}/latest", LATEST_SCHEMA, ["product"],
                                     ["fetched_at", "response_id"], buckets=8)
 

@@ -161,3 +161,66 @@ class KeyedSnapshot:
         self._commit(version + 1, buckets, [*batches, batch_id])
         rows.unpersist()
         return True
+
+
+class InsertOnceTable(KeyedSnapshot):
+    """A keyed table whose rows never change once written, such as one row
+    per capture.  A merge appends only the batch's rows with new keys: the
+    existing table is read for its key columns alone, pruned to the buckets
+    the batch touches, so a merge costs about the batch, not the table.
+    Rows with equal keys must be equal; which copy is kept is not defined.
+
+    The log's folder map names every appended folder; ``compact`` rewrites
+    them into one.
+    """
+
+    def _with_bucket_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of the appended folders; each is its own partitioned root,
+        so they are read one by one and unioned (``compact`` keeps the count low)."""
+        schema = self._with_bucket_schema()
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        parts = [self.spark.read.schema(schema).parquet(folder) for folder in folders]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def read(self) -> DataFrame:
+        _, folders, _ = self._head()
+        rest = [c for c in self.schema.fieldNames() if c not in self.keys]
+        return self._read_folders(sorted(set(folders.values()))).select(*self.keys, *rest)
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        version, folders, batches = self._head()
+        if batch_id in batches:
+            return False
+        if self.buckets is None:
+            size = batch.count()
+            self.buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-size // ROWS_PER_BUCKET)))
+        rows = (batch.select(*self.schema.fieldNames()).dropDuplicates(self.keys)
+                .withColumn(BUCKET, self._bucket_of()).persist())
+        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+        if touched:
+            existing = (self._read_folders(sorted(set(folders.values())))
+                        .filter(F.col(BUCKET).isin(touched)).select(BUCKET, *self.keys))
+            new = rows.join(existing, [BUCKET, *self.keys], "left_anti")
+            folder = f"{self.root}/data/{uuid.uuid4().hex}"
+            new.repartition(F.col(BUCKET)).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+            folders[len(folders)] = folder
+        self._commit(version + 1, folders, [*batches, batch_id])
+        rows.unpersist()
+        return True
+
+    def compact(self, batch_id: str = "compact") -> None:
+        """Rewrite every appended folder into one; the rows stay the same."""
+        version, folders, batches = self._head()
+        if len(set(folders.values())) <= 1:
+            return
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        (self._read_folders(sorted(set(folders.values()))).repartition(F.col(BUCKET))
+         .write.mode("errorifexists").partitionBy(BUCKET).parquet(folder))
+        self._commit(version + 1, {0: folder}, batches)

@@ -145,3 +145,18 @@ def test_streaming_audit_resumes_after_stop_between_merges(spark, folder, scratc
     got = audits.streaming_fleet_audit(spark, landing, root, max_files_per_trigger=1)
     latest = releases.latest_releases(releases.classify_captures(captures))
     assert spark_rows(got) == spark_rows(installs.audit_versions(reports, latest))
+
+
+def test_insert_once_appends_and_compacts(spark, folder, scratch):
+    from fleetlens.sinks.snapshots import InsertOnceTable
+    captures = tables.api_responses(spark, folder)
+    parsed = releases.classify_captures(captures).select(*releases.RELEASE_COLUMNS)
+    table = InsertOnceTable(spark, f"{scratch}/once", parsed.schema, ["response_id"], ["response_id"])
+    parts = batches(parsed, "response_id", 3)
+    for i in [1, 0, 1, 2]:
+        table.merge(parts[i], f"b{i}")
+    table.merge(parsed, "everything-again")
+    expected = spark_rows(releases.extract_releases(captures))
+    assert spark_rows(table.read()) == expected
+    table.compact()
+    assert spark_rows(table.read()) == expected
