@@ -12,7 +12,6 @@ between the two merges is applied to the table that missed it only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import releases
 from fleetlens.sinks.snapshots import InsertOnceTable, KeyedSnapshot
@@ -29,6 +28,7 @@ class ReleaseTables:
 
     def merge(self, captures: DataFrame, batch_id: str) -> None:
         """Add a batch of raw captures (rows of api_responses)."""
-        parsed = releases.classify_captures(captures).select(*releases.RELEASE_COLUMNS)
+        parsed = releases.classify_captures(captures).select(*releases.RELEASE_COLUMNS).persist()
         self.releases.merge(parsed, batch_id)
-        self.latest.merge(releases.latest_releases(parsed.filter(F.col("outcome") == releases.OK)), batch_id)
+        self.latest.merge(releases.latest_releases(parsed), batch_id)
+        parsed.unpersist()
