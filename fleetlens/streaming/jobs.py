@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions import digests
 from fleetlens.functions.times import utc_hour_start
 from fleetlens.operators import artifacts, installs, platforms, releases
 from fleetlens.sinks.snapshots import KeyedSnapshot
@@ -240,19 +241,35 @@ DIGEST_SCHEMA = T.StructType([
 ])
 
 
-def _checksum_snapshots(spark: SparkSession, root: str) -> tuple[KeyedSnapshot, KeyedSnapshot]:
+VERIFICATION_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("expected_sha256", T.StringType()),
+    T.StructField("actual_sha256", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
+def _checksum_snapshots(spark: SparkSession, root: str) -> tuple[KeyedSnapshot, KeyedSnapshot, KeyedSnapshot]:
     root = root.rstrip("/")
     return (KeyedSnapshot(spark, f"{root}/hashes", HASH_SCHEMA, ["path"], ["path"]),
-            KeyedSnapshot(spark, f"{root}/digests", DIGEST_SCHEMA, ["path"], ["path"]))
+            KeyedSnapshot(spark, f"{root}/digests", DIGEST_SCHEMA, ["path"], ["path"]),
+            KeyedSnapshot(spark, f"{root}/verification", VERIFICATION_SCHEMA, ["path"], ["epoch"]))
 
 
 def checksum_verify(files: DataFrame, digest_files: DataFrame, root: str,
                     trigger: Trigger = Trigger()) -> StreamingQuery:
     """Hash each release file once as it lands and record each digest as it
-    lands, whichever comes first.  Both streams run as one query (a union
-    tagged by kind), so one checkpoint covers both inputs."""
+    lands, whichever comes first, and keep the verification table current.
+
+    Both streams run as one query (a union tagged by kind), so one checkpoint
+    covers both inputs.  After each micro-batch the files it touches -- new
+    files, and files whose digest just landed -- are verified again against
+    the stored hashes and digests and upserted, newest batch first, so a file
+    reported 'no_digest' gets its final outcome once the digest arrives.
+    """
     spark = files.sparkSession
-    hashes, digest_table = _checksum_snapshots(spark, root)
+    hashes, digest_table, verification = _checksum_snapshots(spark, root)
     hashed = files.select(F.lit("file").alias("kind"), "path",
                           artifacts.sha256_hex(F.col("content")).alias("actual_sha256"),
                           F.lit(None).cast("string").alias("body"))
@@ -260,9 +277,19 @@ def checksum_verify(files: DataFrame, digest_files: DataFrame, root: str,
                                     F.lit(None).cast("string").alias("actual_sha256"), "body")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
+        batch_id = f"epoch-{epoch}"
         batch = batch.cache()
-        hashes.merge(batch.filter(F.col("kind") == "file").select("path", "actual_sha256"), f"epoch-{epoch}")
-        digest_table.merge(batch.filter(F.col("kind") == "digest").select("path", "body"), f"epoch-{epoch}")
+        new_files = batch.filter(F.col("kind") == "file").select("path", "actual_sha256")
+        new_digests = batch.filter(F.col("kind") == "digest").select("path", "body")
+        hashes.merge(new_files, batch_id)
+        digest_table.merge(new_digests, batch_id)
+        touched = (new_files.select("path")
+                   .unionByName(new_digests.select(digests.archive_path(F.col("path")).alias("path")))
+                   .distinct())
+        affected = hashes.read().join(touched, "path", "left_semi")
+        verified = (artifacts.verify_hashed(affected, digest_table.read())
+                    .withColumn("epoch", F.lit(epoch).cast("long")))
+        verification.merge(verified, batch_id)
         batch.unpersist()
 
     writer = (hashed.unionByName(described).writeStream.foreachBatch(upsert)
@@ -271,9 +298,8 @@ def checksum_verify(files: DataFrame, digest_files: DataFrame, root: str,
 
 
 def read_verification(spark: SparkSession, root: str) -> DataFrame:
-    """The verification table over every file and digest landed so far."""
-    hashes, digest_table = _checksum_snapshots(spark, root)
-    return artifacts.verify_hashed(hashes.read(), digest_table.read())
+    """The verification table over every file landed so far."""
+    return _checksum_snapshots(spark, root)[2].read().select("path", "expected_sha256", "actual_sha256", "outcome")
 
 
 # -- fleet audit -----------------------------------------------------------------

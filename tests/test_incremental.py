@@ -160,3 +160,16 @@ def test_insert_once_appends_and_compacts(spark, folder, scratch):
     assert spark_rows(table.read()) == expected
     table.compact()
     assert spark_rows(table.read()) == expected
+
+
+def test_streaming_checksums_digest_after_file(spark, folder, scratch):
+    from fleetlens.operators import artifacts
+    files, digests = tables.artifact_files(spark, folder), tables.artifact_digests(spark, folder)
+    landing, root = f"{scratch}/landing", f"{scratch}/sums"
+    files.write.parquet(f"{landing}/artifact_files.parquet")
+    digests.limit(0).write.parquet(f"{landing}/artifact_digests.parquet")
+    first = audits.streaming_checksum_verify(spark, landing, root)
+    assert {r.outcome for r in first.collect()} == {"no_digest"}
+    digests.write.mode("append").parquet(f"{landing}/artifact_digests.parquet")
+    final = audits.streaming_checksum_verify(spark, landing, root)
+    assert spark_rows(final) == spark_rows(artifacts.verify_checksums(files, digests))
