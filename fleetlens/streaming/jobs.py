@@ -35,7 +35,7 @@ ARRIVAL_DELAY = "6 hours"
 
 # A capture is on time for its fetch hour when it lands within this long
 # after the hour starts.
-ON_TIME_WITHIN = F.expr("INTERVAL 2 HOURS")
+ON_TIME_WITHIN = "INTERVAL 2 HOURS"
 
 
 @dataclass
@@ -131,7 +131,7 @@ def fetch_health(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -
     snapshot = health_snapshot(spark, root)
     rows = (_deduplicated_captures(captures)
             .withColumn("window_start", utc_hour_start(F.col("fetched_at")))
-            .withColumn("_late", F.col("received_at") >= F.col("window_start") + ON_TIME_WITHIN))
+            .withColumn("_late", F.col("received_at") >= F.col("window_start") + F.expr(ON_TIME_WITHIN)))
     on_time = ~F.col("_late")
     counts = (rows.groupBy("product", "window_start", F.window("received_at", "1 hour").alias("arrival"))
               .agg(F.count_if(on_time & (F.col("outcome") == releases.OK)).alias("ok"),
