@@ -139,8 +139,9 @@ class KeyedSnapshot:
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Upsert ``batch``; returns False when ``batch_id`` was already merged.
 
-        Old and new rows are shuffled once, by bucket; grouping by (bucket,
-        key) then needs no second shuffle, and each task writes whole buckets.
+        The batch is reduced per key first.  Old and new rows are then
+        shuffled once, by bucket; grouping by (bucket, key) needs no second
+        shuffle, and each task writes whole buckets.
         """
         version, buckets, batches = self._head()
         if batch_id in batches:
@@ -148,7 +149,10 @@ class KeyedSnapshot:
         if self.buckets is None:
             size = batch.count()
             self.buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-size // ROWS_PER_BUCKET)))
-        rows = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket_of()).persist()
+        # Reduced per key first, with map-side combine, so a key holding much
+        # of the batch is one row before the shuffle by bucket.
+        reduced = latest_per_key(batch.select(*self.schema.fieldNames()), self.keys, self.order)
+        rows = reduced.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket_of()).persist()
         touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
         if touched:
             old = self._read_buckets(buckets, touched)
@@ -171,9 +175,12 @@ class InsertOnceTable(KeyedSnapshot):
     Rows with equal keys must be equal; which copy is kept is not defined.
 
     The log's folder map names every appended folder; ``compact`` rewrites
-    them into one.
+    them into one, and a merge compacts by itself once there are more than
+    ``max_folders``.
     """
 
+    max_folders = 64
+
     def _with_bucket_schema(self) -> T.StructType:
         return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
 
@@ -213,6 +220,8 @@ class InsertOnceTable(KeyedSnapshot):
             folders[len(folders)] = folder
         self._commit(version + 1, folders, [*batches, batch_id])
         rows.unpersist()
+        if len(set(folders.values())) > self.max_folders:
+            self.compact()
         return True
 
     def compact(self, batch_id: str = "compact") -> None:

@@ -173,3 +173,28 @@ def test_streaming_checksums_digest_after_file(spark, folder, scratch):
     digests.write.mode("append").parquet(f"{landing}/artifact_digests.parquet")
     final = audits.streaming_checksum_verify(spark, landing, root)
     assert spark_rows(final) == spark_rows(artifacts.verify_checksums(files, digests))
+
+
+def test_insert_once_compacts_by_itself(spark, folder, scratch):
+    from fleetlens.sinks.snapshots import InsertOnceTable
+    parsed = releases.classify_captures(tables.api_responses(spark, folder)).select(*releases.RELEASE_COLUMNS)
+    table = InsertOnceTable(spark, f"{scratch}/once", parsed.schema, ["response_id"], ["response_id"], buckets=4)
+    table.max_folders = 2
+    for i, part in enumerate(batches(parsed, "response_id", 4)):
+        table.merge(part, f"b{i}")
+    _, folder_map, merged = table._head()
+    assert len(set(folder_map.values())) <= 2 and len(merged) == 4
+    assert spark_rows(table.read()) == spark_rows(parsed.distinct())
+
+
+def test_hot_key_batch(spark, scratch):
+    import datetime
+    t0 = datetime.datetime(2025, 1, 1)
+    # one host holding most of a batch's reports, made up for the test
+    rows = [(i, 7 if i % 3 else i, t0 + datetime.timedelta(minutes=i), t0, "h", "Linux", "x86_64", "", True,
+             False, False, True, ["apt"], []) for i in range(300)]
+    reports = spark.createDataFrame(rows, tables.HOST_REPORTS)
+    table = audits.host_state_table(spark, f"{scratch}/hot")
+    table.merge(reports, "b0")
+    got = {r.host_id: r.report_id for r in table.read().collect()}
+    assert got[7] == 299 and len(got) == 1 + len([i for i in range(300) if i % 3 == 0])
