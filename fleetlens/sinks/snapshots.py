@@ -31,6 +31,11 @@ LOG_SCHEMA = T.StructType([
     T.StructField("bucket_count", T.IntegerType()),
 ])
 
+# Batch ids remembered in the log.  Every merge here is safe to repeat (newest
+# row wins, or insert once), so the ids only spare the work of a replay, and
+# replays come from the last few batches.
+KEPT_BATCH_IDS = 1000
+
 # Rows per bucket aimed at when the bucket count is chosen from the first
 # batch, and the bounds of that choice.
 ROWS_PER_BUCKET = 1_000_000
@@ -78,21 +83,37 @@ class KeyedSnapshot:
             self.buckets = count
         return version, buckets, batches
 
-    def _stored_head(self):
+    def _log_exists(self, version: int) -> bool:
+        """Whether log entry ``version`` exists; only lists the path."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/*")
-        except Exception as err:  # no log yet: an empty table
+            self.spark.read.schema(LOG_SCHEMA).json(self._log_path(version))
+            return True
+        except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0, {}, [], None
+                return False
             raise
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
+
+    def _stored_head(self):
+        """The newest stored log entry.  Versions are numbered densely from 1,
+        so the newest is found by exponential then binary search over path
+        listings, and only that entry is read."""
+        if not self._log_exists(1):
             return 0, {}, [], None
-        head = row[0]
+        low, high = 1, 2
+        while self._log_exists(high):
+            low, high = high, high * 2
+        while high - low > 1:
+            mid = (low + high) // 2
+            if self._log_exists(mid):
+                low = mid
+            else:
+                high = mid
+        head = self.spark.read.schema(LOG_SCHEMA).json(self._log_path(low)).collect()[0]
         buckets = {int(k): v for k, v in (head["buckets"] or {}).items()}
         return head["version"], buckets, list(head["batches"] or []), head["bucket_count"]
 
     def _commit(self, version: int, buckets: dict[int, str], batches: list[str]) -> None:
+        batches = batches[-KEPT_BATCH_IDS:]
         entry = self.spark.createDataFrame(
             [(version, {str(k): v for k, v in buckets.items()}, batches, self.buckets)], LOG_SCHEMA)
         try:
