@@ -7,8 +7,8 @@ so batches may arrive in any order and a replayed batch changes nothing.
 Storage is copy-on-write by hash bucket.  Rows live in Parquet folders, one
 per bucket; a merge rewrites only the buckets its batch touches, into a new
 folder, and then commits by writing one new entry to the table's log.  The
-log entry names the folder of every bucket and the ids of the batches merged
-so far.  A merge that stops before its log entry is written leaves only an
+log entry names the folder of every bucket and the ids of the most recent
+batches merged.  A merge that stops before its log entry is written leaves only an
 unreferenced folder; the next attempt writes a fresh one, so a restart
 neither loses nor doubles a batch.  Readers only follow the newest log entry.
 """
@@ -245,7 +245,7 @@ class InsertOnceTable(KeyedSnapshot):
             self.compact()
         return True
 
-    def compact(self, batch_id: str = "compact") -> None:
+    def compact(self) -> None:
         """Rewrite every appended folder into one; the rows stay the same."""
         version, folders, batches = self._head()
         if len(set(folders.values())) <= 1:

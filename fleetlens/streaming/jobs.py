@@ -38,7 +38,7 @@ ARRIVAL_DELAY = "6 hours"
 ON_TIME_WITHIN = "INTERVAL 2 HOURS"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Trigger:
     """How a job runs: ``available_now`` drains what has landed and stops;
     otherwise it polls every ``processing_time``."""
