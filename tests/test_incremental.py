@@ -198,3 +198,19 @@ def test_hot_key_batch(spark, scratch):
     table.merge(reports, "b0")
     got = {r.host_id: r.report_id for r in table.read().collect()}
     assert got[7] == 299 and len(got) == 1 + len([i for i in range(300) if i % 3 == 0])
+
+
+def test_stream_drops_copies_in_later_batches(spark, folder, scratch):
+    captures = tables.api_responses(spark, folder)
+    landing, root = f"{scratch}/landing", f"{scratch}/dups"
+    land(spark, captures, landing, "api_responses", 2)
+    audits.streaming_release_extract(spark, landing, root, max_files_per_trigger=1)
+    # repeated deliveries of the newest and of some old captures, landing later
+    newest = captures.orderBy(F.col("received_at").desc()).limit(50)
+    old = captures.orderBy("received_at").limit(50)
+    newest.unionByName(old).coalesce(1).write.mode("append").parquet(f"{landing}/api_responses.parquet")
+    got = audits.streaming_release_extract(spark, landing, root, max_files_per_trigger=1)
+    assert spark_rows(got) == spark_rows(releases.extract_releases(captures))
+    health = audits.streaming_fetch_health(spark, landing, f"{scratch}/dup-health", max_files_per_trigger=1)
+    total = health.select(F.sum(F.col("ok") + F.col("http_error") + F.col("no_tag") + F.col("late"))).first()[0]
+    assert total == captures.select("response_id").distinct().count()
