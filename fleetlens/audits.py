@@ -148,6 +148,10 @@ def parse_digests(spark: SparkSession, folder: str) -> DataFrame:
     return artifacts.parse_digests(tables.artifact_digests(spark, folder))
 
 
+def digest_algorithm_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return artifacts.digest_algorithm_coverage(tables.artifact_digests(spark, folder))
+
+
 def _verification(spark: SparkSession, folder: str) -> DataFrame:
     rows = artifacts.verify_checksums(tables.artifact_files(spark, folder), tables.artifact_digests(spark, folder))
     return write_table(rows, run_folder(spark, "verification"))

@@ -38,6 +38,19 @@ def parse_digests(digest_files: DataFrame) -> DataFrame:
         F.when(~unverifiable, digests.expected_sha256(F.col("body"))).alias("expected_sha256"))
 
 
+def digest_algorithm_coverage(digest_files: DataFrame) -> DataFrame:
+    """Which digest algorithms each published digest file lists: the distinct
+    names before ``=`` on its lines, sorted, and how many lines carry a
+    256-bit digest (exactly one is needed for a file to verify)."""
+    lines = F.split(F.col("body"), "\n")
+    named = F.filter(lines, lambda line: line.contains("="))
+    algorithms = F.array_sort(F.array_distinct(F.transform(named, lambda line: F.substring_index(line, "=", 1))))
+    return digest_files.select(
+        digests.archive_path(F.col("path")).alias("archive_path"),
+        algorithms.alias("algorithms"),
+        F.size(F.filter(lines, lambda line: line.contains("256="))).cast("bigint").alias("sha256_lines"))
+
+
 def _hashed(files: DataFrame) -> DataFrame:
     return files.select("path", sha256_hex(F.col("content")).alias("actual_sha256"))
 
@@ -240,6 +253,14 @@ SELECT coalesce(v.path, d.path) AS path, v.path IS NOT NULL AS has_file, d.path
        coalesce(v.outcome, 'orphan_digest') AS outcome
 FROM verified v FULL OUTER JOIN described d ON v.path = d.path"""
 
+DIGEST_ALGORITHM_COVERAGE_SQL = r"""
+SELECT regexp_replace(path, '\.dgst$', '') AS archive_path,
+       list_sort(list_distinct(list_transform(
+           list_filter(string_split(body, chr(10)), lambda l: contains(l, '=')),
+           lambda l: split_part(l, '=', 1)))) AS algorithms,
+       CAST(len(list_filter(string_split(body, chr(10)), lambda l: contains(l, '256='))) AS BIGINT) AS sha256_lines
+FROM artifact_digests"""
+
 MIRROR_CONSISTENCY_SQL = r"""
 WITH assets AS (
   SELECT nullif(regexp_extract(path, '(?s)^(?:.*/)?([^/]*/releases/download/.*)$', 1), '') AS asset,
