@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from fleetlens.llm.words import split_words
 
 #: Labelled texts used for training, at most; which ones, a hash of the id decides.
-SAMPLE = 12_000
+SAMPLE = 6_000
 THRESHOLD = 0.3
 #: Words that only name a group, by kind.  A swap takes the next one of its line.
 IDENTITY_TERMS = [
