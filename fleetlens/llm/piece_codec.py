@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -28,7 +29,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 from fleetlens.llm.piece_model import BPE, BYTE, CONTROL, MARK, UNIGRAM, UNKNOWN, PieceModel, parse_piece_model
 
 MODEL = "piece_bpe_32k.model"
-REMEMBERED = 300_000
+#: Distinct words whose ids a Python worker remembers at most.
+REMEMBERED = 600_000
 
 
 def _merges(model: PieceModel) -> list[tuple[str, str]]:
@@ -66,7 +68,7 @@ class PieceCodec:
         plain = not self.model.char_map and not self.model.remove_extra_spaces
         self.normal = (lambda t: t.replace(" ", MARK)) if plain else normaliser(self.model).normalize_str
         self.words = re.compile(f"(?s){MARK}+[^{MARK}]*" if self.model.words_stand_alone and self.model.dummy_prefix else r"(?s).+")
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}  # 32-bit ids of words met before
         self.differing = 0
 
     def _learn(self, words: list[str]) -> None:
@@ -76,7 +78,7 @@ class PieceCodec:
             if self.model.remove_extra_spaces or not word[skip:]:
                 sure = fast.ids  # alone, the original would strip or drop the word's spaces
             self.differing += fast.ids != sure
-            self.known[word] = np.array(sure, np.int32)
+            self.known[word] = array("i", sure).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without begin and end tokens."""
@@ -87,8 +89,7 @@ class PieceCodec:
             self.known.clear()
         if fresh := fresh - self.known.keys():
             self._learn(list(fresh))
-        known = self.known
-        return [np.concatenate([known[w] for w in words]) if words else np.zeros(0, np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """Texts of id lists.  Begin, end and unknown tokens give no text."""
