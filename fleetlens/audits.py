@@ -18,16 +18,11 @@ from fleetlens.operators import artifacts, installs, platforms, releases
 from fleetlens.plans import fleet
 from fleetlens.plans.release_tables import ReleaseTables
 from fleetlens.session import run_folder
-from fleetlens.sinks.snapshots import KeyedSnapshot
+from fleetlens.sinks.current import CurrentTable
 from fleetlens.sinks.tables import write_table
 from fleetlens.sources import tables
 from fleetlens.streaming import jobs
 
-# Verified archive paths broadcast to the expansion step at most (about
-# 30 MB of path text); beyond this the semi-join shuffles instead.
-MAX_BROADCAST_PATHS = 200_000
-
-
 # -- releases ---------------------------------------------------------------
 
 def _releases(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,22 +160,8 @@ def expand_archives(spark: SparkSession, folder: str, limit: int = archives.DEFA
     return artifacts.expand_archives(tables.artifact_files(spark, folder), limit)
 
 
-def _expand_verified(spark: SparkSession, folder: str, verification: DataFrame,
-                     limit: int = archives.DEFAULT_LIMIT) -> DataFrame:
-    """Expand only the archives the stored verification table marks 'ok'.
-
-    The verified paths are broadcast to the file scan when their count is
-    within ``MAX_BROADCAST_PATHS``; otherwise the semi-join shuffles.
-    """
-    ok_paths = verification.filter(F.col("outcome") == artifacts.OK).select("path")
-    files = tables.artifact_files(spark, folder)
-    if ok_paths.count() <= MAX_BROADCAST_PATHS:
-        ok_paths = F.broadcast(ok_paths)
-    return artifacts.expand_archives(files.join(ok_paths, "path", "left_semi"), limit)
-
-
 def verified_members(spark: SparkSession, folder: str, limit: int = archives.DEFAULT_LIMIT) -> DataFrame:
-    return _expand_verified(spark, folder, _verification(spark, folder), limit)
+    return artifacts.verified_members(tables.artifact_files(spark, folder), _verification(spark, folder), limit)
 
 
 def archive_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +190,8 @@ def archive_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def _archive_status(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(status per file, expansion of the verified archives), both stored."""
     verification = _verification(spark, folder)
-    expanded = write_table(_expand_verified(spark, folder, verification), run_folder(spark, "verified_members"))
+    expanded = write_table(artifacts.verified_members(tables.artifact_files(spark, folder), verification),
+                           run_folder(spark, "verified_members"))
     return fleet.archive_status(verification, expanded), expanded
 
 
@@ -254,12 +236,12 @@ def archive_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_state_table(spark: SparkSession, root: str):
     """The current host facts table under ``root``: one row per host."""
-    return KeyedSnapshot(spark, root, tables.HOST_REPORTS, ["host_id"], ["reported_at", "report_id"])
+    return CurrentTable(spark, root, tables.HOST_REPORTS, ["host_id"], ["reported_at", "report_id"])
 
 
 def install_state_table(spark: SparkSession, root: str):
     """The current install state table under ``root``: one row per host and product."""
-    return KeyedSnapshot(spark, root, tables.INSTALL_REPORTS, installs.STATE_KEYS, installs.REPORT_ORDER)
+    return CurrentTable(spark, root, tables.INSTALL_REPORTS, installs.STATE_KEYS, installs.REPORT_ORDER)
 
 
 def release_tables(spark: SparkSession, root: str):
@@ -281,14 +263,14 @@ def streaming_release_extract(spark: SparkSession, landing: str, root: str | Non
     api_responses files) and return the release table."""
     root = root or run_folder(spark, "stream_releases")
     _drain(jobs.release_extract(tables.stream_table(spark, landing, "api_responses", max_files_per_trigger), root))
-    return jobs.read_parquet_table(spark, root, jobs.RELEASES_SCHEMA)
+    return jobs.releases_table(spark, f"{root.rstrip('/')}/table").read()
 
 
 def streaming_latest_releases(spark: SparkSession, landing: str, root: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     root = root or run_folder(spark, "stream_latest")
     _drain(jobs.latest_releases(tables.stream_table(spark, landing, "api_responses", max_files_per_trigger), root))
-    return jobs.latest_snapshot(spark, root).read()
+    return jobs.latest_table(spark, f"{root.rstrip('/')}/table").read()
 
 
 def streaming_fetch_health(spark: SparkSession, landing: str, root: str | None = None,

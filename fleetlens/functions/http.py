@@ -41,7 +41,10 @@ def response_body(raw: Column) -> Column:
 
 
 def top_level_string(body: Column, key: str) -> Column:
-    """A top-level JSON field of the body; null if the body is not a JSON
-    object or the key is absent or null.  Nested keys of the same name do not
-    count."""
-    return F.get_json_object(body, f"$.{key}")
+    """A top-level JSON field of the body; null if the body is not exactly one
+    JSON object or the key is absent or null.  Nested keys of the same name do
+    not count.  Inside brackets, anything before or behind the object makes the
+    text malformed or a longer list."""
+    strict = {"allowSingleQuotes": "false", "allowUnescapedControlChars": "true"}
+    objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{key}:string>>", strict)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0))[key])

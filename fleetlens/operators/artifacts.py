@@ -117,24 +117,13 @@ def expansion_outcomes(expanded: DataFrame) -> DataFrame:
     return expanded.groupBy("path").agg(F.any_value("outcome").alias("expand_outcome"))
 
 
-def verified_paths(files: DataFrame, digest_files: DataFrame) -> DataFrame:
-    return verify_checksums(files, digest_files).filter(F.col("outcome") == OK).select("path")
+def verified_members(files: DataFrame, verification: DataFrame, limit: int = archives.DEFAULT_LIMIT) -> DataFrame:
+    """Expansion of exactly the archives that ``verification`` (of
+    ``verify_checksums``) marks 'ok'.
 
-
-def verified_members(files: DataFrame, digest_files: DataFrame, limit: int = archives.DEFAULT_LIMIT,
-                     broadcast_paths: bool = False) -> DataFrame:
-    """Expansion of exactly the archives whose checksum verifies.
-
-    With ``broadcast_paths`` (for a caller that has bounded the number of
-    verified paths) the files are semi-joined to the broadcast paths before
-    expansion, so unverified archives are never opened.  Otherwise archives
-    are expanded where they are read and only the small member rows are
-    joined, so file content never enters a shuffle.
-    """
-    ok_paths = verified_paths(files, digest_files)
-    if broadcast_paths:
-        return expand_archives(files.join(F.broadcast(ok_paths), "path", "left_semi"), limit)
-    return expand_archives(files, limit).join(ok_paths, "path", "left_semi")
+    Archives are expanded where they are read, and only the small member rows
+    are joined, so file content never enters a shuffle."""
+    return expand_archives(files, limit).join(verification.filter(F.col("outcome") == OK).select("path"), "path", "left_semi")
 
 
 def archive_completeness(expanded: DataFrame) -> DataFrame:
@@ -212,7 +201,8 @@ def archive_member_conflicts(expanded: DataFrame) -> DataFrame:
 
 def mirror_consistency(files: DataFrame) -> DataFrame:
     """Release assets whose copies on different mirrors differ in content."""
-    hashed = files.select(paths.asset_of(F.col("path")).alias("asset"), sha256_hex(F.col("content")).alias("h"))
+    hashed = (files.select(paths.asset_of(F.col("path")).alias("asset"), sha256_hex(F.col("content")).alias("h"))
+              .filter(F.col("asset").isNotNull()))  # files outside release folders are no assets
     return (hashed.groupBy("asset")
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("h").alias("variants"))
             .withColumn("consistent", F.col("variants") == 1))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import versions
 from fleetlens.operators.releases import CAPTURES_SQL, LATEST_SQL, greater_sql, version_parts_sql
-from fleetlens.operators.state import distinct_count, latest_per_key
+from fleetlens.operators.state import distinct_estimate, latest_per_key
 
 PINNED, NO_RELEASE, FORCED, INVALID_VERSION, INSTALL, UPGRADE, KEEP = (
     "pinned", "no_release", "forced", "invalid_version", "install", "upgrade", "keep")
@@ -186,7 +186,7 @@ def approx_version_reach(install_reports: DataFrame) -> DataFrame:
     rows = (install_reports.filter(F.col("version_banner").isNotNull())
             .select("product", versions.banner_version(F.col("version_banner")).alias("current_version"),
                     "host_id"))
-    return distinct_count(rows, ["product", "current_version"], "host_id", "hosts")
+    return distinct_estimate(rows, ["product", "current_version"], "host_id", "hosts")
 
 # DuckDB SQL over the input tables, stating what the install jobs return.
 

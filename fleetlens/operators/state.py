@@ -21,15 +21,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def distinct_count(rows: DataFrame, groups: Sequence[str], key: str, name: str) -> DataFrame:
-    """Distinct ``key`` values per group, counted in two stages: first the
-    distinct (group, key) pairs -- partially aggregated, and shuffled by key
-    too, so a group holding most rows still spreads over all tasks -- then a
-    count per group.  Exact, so it meets any error bound; a HyperLogLog sketch
-    can miss by more than 5% on groups of a few dozen keys, where a single
-    register collision already costs several percent."""
-    pairs = rows.select(*groups, key).distinct()
-    return pairs.groupBy(*groups).agg(F.count(F.lit(1)).alias(name))
+def distinct_estimate(rows: DataFrame, groups: Sequence[str], key: str, name: str) -> DataFrame:
+    """About how many distinct ``key`` values each group has.  Every task sends
+    one sketch per group of at most 16 KB, not its keys.  The standard error is
+    below 1 %, and small groups are counted exactly."""
+    return rows.groupBy(*groups).agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, F.lit(14))).alias(name))
 
 
 def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],

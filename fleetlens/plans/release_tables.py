@@ -1,34 +1,24 @@
 """The releases table and the latest-release table, kept current by batches
-of captures.
-
-Both are keyed tables (see ``fleetlens.sinks.snapshots``): releases by
-response_id, insert-once, so each capture is stored once however often it is
-delivered and a merge appends only new captures; latest releases by product,
-a snapshot kept newest by (fetched_at, response_id).  Each
-table records the batch ids it has merged, so a batch replayed after a stop
-between the two merges is applied to the table that missed it only.
-"""
+of captures.  A batch that is merged again, after a stop between the two tables
+or at any other point, changes neither."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import releases
-from fleetlens.sinks.snapshots import InsertOnceTable, KeyedSnapshot
-from fleetlens.streaming.jobs import LATEST_SCHEMA, RELEASES_SCHEMA
+from fleetlens.sinks.current import CurrentTable
+from fleetlens.streaming.jobs import latest_table, releases_table
 
 
 class ReleaseTables:
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        root = root.rstrip("/")
-        self.releases = InsertOnceTable(spark, f"{root}/releases", RELEASES_SCHEMA, ["response_id"],
-                                        ["response_id"], buckets)
-        self.latest = KeyedSnapshot(spark, f"{root}/latest", LATEST_SCHEMA, ["product"],
-                                    ["fetched_at", "response_id"], buckets=8)
+    def __init__(self, spark: SparkSession, root: str):
+        self.releases: CurrentTable = releases_table(spark, f"{root.rstrip('/')}/releases")
+        self.latest: CurrentTable = latest_table(spark, f"{root.rstrip('/')}/latest")
 
-    def merge(self, captures: DataFrame, batch_id: str) -> None:
+    def merge(self, captures: DataFrame) -> None:
         """Add a batch of raw captures (rows of api_responses)."""
         parsed = releases.classify_captures(captures).select(*releases.RELEASE_COLUMNS).persist()
-        self.releases.merge(parsed, batch_id)
-        self.latest.merge(releases.latest_releases(parsed), batch_id)
+        self.releases.merge(parsed)
+        self.latest.merge(releases.latest_releases(parsed))
         parsed.unpersist()

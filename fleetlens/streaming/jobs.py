@@ -1,20 +1,19 @@
 """Structured Streaming versions of the audit jobs.
 
 Every job reads its input as a stream of Parquet files landing in a folder
-and keeps a result table current.  Exactly-once output comes from Spark's
-checkpoints plus sinks that are idempotent per micro-batch: the file sink's
-own commit log, or keyed snapshots that record the ids of batches merged.
-State is bounded: deduplication and windowed counts expire by a watermark
-on arrival time (``received_at``), latest-per-product state holds one row per
-product, and per-host state lives in the keyed snapshot tables rather than in
-the streaming state store.
-
-Each job returns the started ``StreamingQuery``; the matching ``read_*``
-function returns the result table as a batch DataFrame.
+and keeps a result table current.  Each micro-batch is merged into tables that
+keep the newest row per key (``fleetlens.sinks.current``).  Spark's checkpoint
+says which files were handled; a micro-batch that runs again after a stop merges
+the same rows again, which changes nothing.  What has to be remembered lies in
+these tables, not in streaming state, so a row counts however late it lands.
+
+Each job returns the started ``StreamingQuery``; the matching ``read_*`` or
+``*_table`` function gives the result table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +22,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions import digests
-from fleetlens.functions.times import utc_hour_start
+from fleetlens.functions.times import utc_date, utc_hour_start
 from fleetlens.operators import artifacts, installs, platforms, releases
-from fleetlens.sinks.snapshots import KeyedSnapshot
+from fleetlens.sinks.current import CurrentTable
 from fleetlens.sources import tables
 
-# How far behind the newest arrival a capture may still arrive and be
-# recognised as a repeated delivery.  Rows arrive in received_at order, so
-# this only needs to cover reordering between files of the landing folder.
-ARRIVAL_DELAY = "6 hours"
-
 # A capture is on time for its fetch hour when it lands within this long
 # after the hour starts.
 ON_TIME_WITHIN = "INTERVAL 2 HOURS"
@@ -51,210 +45,142 @@ class Trigger:
         return writer.trigger(processingTime=self.processing_time)
 
 
-def _paths(root: str) -> tuple[str, str]:
-    root = root.rstrip("/")
-    return f"{root}/table", f"{root}/_checkpoint"
+def _start(rows: DataFrame, merge: Callable[[DataFrame, int], None], root: str, trigger: Trigger) -> StreamingQuery:
+    """Run ``merge`` for every micro-batch, from the checkpoint of ``root`` on."""
+    return trigger.apply(rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{_base(root)}/_checkpoint")).start()
+
+
+def _base(root: str) -> str:
+    return root.rstrip("/")
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields])
+
+
+# Results that are decided anew replace older ones: those of a later
+# micro-batch, or of a later run of the same one.
+_DECIDED = [("epoch", T.LongType()), ("decided_at", T.TimestampType())]
+_DECIDED_ORDER = [name for name, _ in _DECIDED]
+
+
+def _decided(rows: DataFrame, epoch: int) -> DataFrame:
+    return rows.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("decided_at", F.current_timestamp())
 
 
 # -- release extraction --------------------------------------------------------
 
-def _deduplicated_captures(captures: DataFrame) -> DataFrame:
-    """Parsed captures without repeated deliveries.  Parsing comes first, so
-    the raw response text never enters the deduplication shuffle; copies are
-    identical rows, so (response_id, received_at) identifies one."""
-    parsed = releases.classify_captures(captures)
-    return (parsed.withWatermark("received_at", ARRIVAL_DELAY)
-            .dropDuplicates(["response_id", "received_at"]))
+RELEASES_SCHEMA = _schema(("response_id", T.LongType()), ("product", T.StringType()), ("fetched_at", T.TimestampType()),
+                          ("http_status", T.IntegerType()), ("release_version", T.StringType()), ("outcome", T.StringType()))
+
+
+def releases_table(spark: SparkSession, path: str) -> CurrentTable:
+    """One row per capture.  Repeated deliveries are equal rows."""
+    return CurrentTable(spark, path, RELEASES_SCHEMA, ["response_id"], ["fetched_at"], day_of="fetched_at")
 
 
 def release_extract(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Append one release row per capture to ``<root>/table``."""
-    table, checkpoint = _paths(root)
-    rows = _deduplicated_captures(captures).select(*releases.RELEASE_COLUMNS)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer).start(table)
-
-
-def read_parquet_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows committed by a streaming file sink under ``<root>/table``."""
-    table, _ = _paths(root)
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-RELEASES_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("http_status", T.IntegerType()),
-    T.StructField("release_version", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-])
+    """Keep one release row per capture, however often and late it lands."""
+    table = releases_table(captures.sparkSession, f"{_base(root)}/table")
+    return _start(releases.classify_captures(captures), lambda batch, _: table.merge(batch), root, trigger)
 
 
 # -- fetch health per hour -------------------------------------------------------
 
-HEALTH_SCHEMA = T.StructType([
-    T.StructField("product", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("arrival_start", T.TimestampType()),
-    T.StructField("ok", T.LongType()),
-    T.StructField("http_error", T.LongType()),
-    T.StructField("no_tag", T.LongType()),
-    T.StructField("late", T.LongType()),
-    T.StructField("epoch", T.LongType()),
-])
+ARRIVALS_SCHEMA = _schema(("response_id", T.LongType()), ("product", T.StringType()), ("fetched_at", T.TimestampType()),
+                          ("received_at", T.TimestampType()), ("outcome", T.StringType()))
+HEALTH_COLUMNS = ["product", "window_start", "ok", "http_error", "no_tag", "late"]
+HEALTH_SCHEMA = _schema(("product", T.StringType()), ("window_start", T.TimestampType()),
+                        *((name, T.LongType()) for name in HEALTH_COLUMNS[2:]), *_DECIDED)
+
 
+def health_table(spark: SparkSession, root: str) -> CurrentTable:
+    return CurrentTable(spark, f"{_base(root)}/table", HEALTH_SCHEMA, ["product", "window_start"], _DECIDED_ORDER)
 
-def health_snapshot(spark: SparkSession, root: str) -> KeyedSnapshot:
-    return KeyedSnapshot(spark, f"{root.rstrip('/')}/table", HEALTH_SCHEMA,
-                         ["product", "window_start", "arrival_start"], ["epoch"])
+
+def hourly_health(arrivals: DataFrame) -> DataFrame:
+    """Distinct captures per product and UTC fetch hour, split into on-time
+    outcomes and late captures."""
+    rows = arrivals.withColumn("window_start", utc_hour_start(F.col("fetched_at")))
+    on_time = F.col("received_at") < F.col("window_start") + F.expr(ON_TIME_WITHIN)
+    return (rows.groupBy("product", "window_start")
+            .agg(*(F.count_if(on_time & (F.col("outcome") == o)).alias(o) for o in (releases.OK, releases.HTTP_ERROR, releases.NO_TAG)),
+                 F.count_if(~on_time).alias("late")))
 
 
 def fetch_health(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Counts per product and UTC fetch hour, split into on-time outcomes and
-    late captures.
-
-    Counts are grouped by (product, fetch hour, arrival hour).  The arrival
-    hour is an event-time window on received_at, so the watermark drops each
-    group's state an hour or so after it stops receiving rows, however late
-    a capture is for its fetch hour.  In update mode every micro-batch emits
-    the groups it changed, upserted by batch into ``<root>/table`` (a group's
-    counts only grow, so the newest emission is the whole count);
-    ``read_fetch_health`` adds up the arrival hours of each fetch hour.
-    """
+    """Keep the counts per product and fetch hour current.
+
+    Captures are stored by fetch day.  A micro-batch counts again only the hours
+    that it adds to, and reads only their days: an hour is closed as soon as
+    nothing more lands for it, and opens again for a capture that comes days late."""
     spark = captures.sparkSession
-    snapshot = health_snapshot(spark, root)
-    rows = (_deduplicated_captures(captures)
-            .withColumn("window_start", utc_hour_start(F.col("fetched_at")))
-            .withColumn("_late", F.col("received_at") >= F.col("window_start") + F.expr(ON_TIME_WITHIN)))
-    on_time = ~F.col("_late")
-    counts = (rows.groupBy("product", "window_start", F.window("received_at", "1 hour").alias("arrival"))
-              .agg(F.count_if(on_time & (F.col("outcome") == releases.OK)).alias("ok"),
-                   F.count_if(on_time & (F.col("outcome") == releases.HTTP_ERROR)).alias("http_error"),
-                   F.count_if(on_time & (F.col("outcome") == releases.NO_TAG)).alias("no_tag"),
-                   F.count_if(F.col("_late")).alias("late")))
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("product", "window_start", F.col("arrival.start").alias("arrival_start"),
-                            "ok", "http_error", "no_tag", "late", F.lit(epoch).cast("long").alias("epoch"))
-        snapshot.merge(rows, f"epoch-{epoch}")
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
-    return trigger.apply(writer).start()
+    arrivals = CurrentTable(spark, f"{_base(root)}/arrivals", ARRIVALS_SCHEMA, ["response_id"], ["fetched_at"], day_of="fetched_at")
+    counts = health_table(spark, root)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        batch = batch.select(*ARRIVALS_SCHEMA.fieldNames()).persist()
+        arrivals.merge(batch)
+        days = [row[0] for row in batch.select(utc_date(F.col("fetched_at"))).distinct().collect()]
+        touched = batch.select("product", utc_hour_start(F.col("fetched_at")).alias("window_start")).distinct()
+        counts.merge(_decided(hourly_health(arrivals.read(days)).join(touched, ["product", "window_start"], "left_semi"), epoch))
+        batch.unpersist()
+
+    return _start(releases.classify_captures(captures), merge, root, trigger)
 
 
 def read_fetch_health(spark: SparkSession, root: str) -> DataFrame:
-    parts = health_snapshot(spark, root).read()
-    return (parts.groupBy("product", "window_start")
-            .agg(*[F.sum(c).alias(c) for c in ("ok", "http_error", "no_tag", "late")]))
+    return health_table(spark, root).read().select(*HEALTH_COLUMNS)
 
 
 # -- latest releases -------------------------------------------------------------
 
-LATEST_SCHEMA = T.StructType([
-    T.StructField("product", T.StringType()),
-    T.StructField("release_version", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("response_id", T.LongType()),
-])
+LATEST_SCHEMA = _schema(("product", T.StringType()), ("release_version", T.StringType()),
+                        ("fetched_at", T.TimestampType()), ("response_id", T.LongType()))
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> KeyedSnapshot:
-    return KeyedSnapshot(spark, f"{root.rstrip('/')}/table", LATEST_SCHEMA, ["product"],
-                         ["fetched_at", "response_id"], buckets=8)
+def latest_table(spark: SparkSession, path: str) -> CurrentTable:
+    return CurrentTable(spark, path, LATEST_SCHEMA, ["product"], ["fetched_at", "response_id"])
 
 
 def latest_releases(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Keep each product's latest release current.
-
-    A streaming aggregation holds one row per product (the greatest
-    (fetched_at, response_id) among its 'ok' captures, late ones included);
-    each micro-batch upserts the products that changed into the snapshot.
-    """
-    spark = captures.sparkSession
-    snapshot = latest_snapshot(spark, root)
-    ok = releases.classify_captures(captures).filter(F.col("outcome") == releases.OK)
-    current = releases.latest_releases(ok)
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        snapshot.merge(batch, f"epoch-{epoch}")
-
-    writer = (current.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
-    return trigger.apply(writer).start()
+    """Keep each product's latest release current: a micro-batch adds its own
+    latest release per product."""
+    table = latest_table(captures.sparkSession, f"{_base(root)}/table")
+    return _start(releases.classify_captures(captures), lambda batch, _: table.merge(releases.latest_releases(batch)), root, trigger)
 
 
 # -- platform classification -----------------------------------------------------
 
-CLASSIFIED_SCHEMA = T.StructType([
-    T.StructField("host_id", T.LongType()),
-    T.StructField("reported_at", T.TimestampType()),
-    T.StructField("report_id", T.LongType()),
-    T.StructField("arch", T.StringType()),
-    T.StructField("package_manager", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-])
+CLASSIFIED_SCHEMA = _schema(("host_id", T.LongType()), ("reported_at", T.TimestampType()), ("report_id", T.LongType()),
+                            ("arch", T.StringType()), ("package_manager", T.StringType()), ("outcome", T.StringType()))
 
 
-def platform_snapshot(spark: SparkSession, root: str) -> KeyedSnapshot:
-    return KeyedSnapshot(spark, f"{root.rstrip('/')}/table", CLASSIFIED_SCHEMA, ["host_id"],
-                         ["reported_at", "report_id"])
+def platform_table(spark: SparkSession, root: str) -> CurrentTable:
+    return CurrentTable(spark, f"{_base(root)}/table", CLASSIFIED_SCHEMA, ["host_id"], ["reported_at", "report_id"])
 
 
 def platform_classify(reports: DataFrame, root: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Keep every host's classification current.  A report's classification
-    depends on that report alone, so each micro-batch classifies its rows and
-    upserts them by (reported_at, report_id): a late report never replaces a
-    newer one."""
-    spark = reports.sparkSession
-    snapshot = platform_snapshot(spark, root)
-    classified = platforms.classify(reports).select(*CLASSIFIED_SCHEMA.fieldNames())
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        snapshot.merge(batch, f"epoch-{epoch}")
-
-    writer = (classified.writeStream.foreachBatch(upsert)
-              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
-    return trigger.apply(writer).start()
+    """Keep every host's classification current.  It depends on one report
+    alone, and a late report never replaces a newer one."""
+    table = platform_table(reports.sparkSession, root)
+    return _start(platforms.classify(reports), lambda batch, _: table.merge(batch), root, trigger)
 
 
 def read_platforms(spark: SparkSession, root: str) -> DataFrame:
-    return platform_snapshot(spark, root).read().select("host_id", "arch", "package_manager", "outcome")
+    return platform_table(spark, root).read().select("host_id", "arch", "package_manager", "outcome")
 
 
 # -- checksum verification -------------------------------------------------------
 
-HASH_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("actual_sha256", T.StringType()),
-])
-
-DIGEST_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("body", T.StringType()),
-])
-
-
-VERIFICATION_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("expected_sha256", T.StringType()),
-    T.StructField("actual_sha256", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("epoch", T.LongType()),
-])
+HASH_SCHEMA = _schema(("path", T.StringType()), ("modification_time", T.TimestampType()), ("actual_sha256", T.StringType()))
+DIGEST_SCHEMA = _schema(("path", T.StringType()), ("modification_time", T.TimestampType()), ("body", T.StringType()))
+VERIFICATION_COLUMNS = ["path", "expected_sha256", "actual_sha256", "outcome"]
+VERIFICATION_SCHEMA = _schema(*((name, T.StringType()) for name in VERIFICATION_COLUMNS), *_DECIDED)
 
 
-def _checksum_snapshots(spark: SparkSession, root: str) -> tuple[KeyedSnapshot, KeyedSnapshot, KeyedSnapshot]:
-    root = root.rstrip("/")
-    return (KeyedSnapshot(spark, f"{root}/hashes", HASH_SCHEMA, ["path"], ["path"]),
-            KeyedSnapshot(spark, f"{root}/digests", DIGEST_SCHEMA, ["path"], ["path"]),
-            KeyedSnapshot(spark, f"{root}/verification", VERIFICATION_SCHEMA, ["path"], ["epoch"]))
+def verification_table(spark: SparkSession, root: str) -> CurrentTable:
+    return CurrentTable(spark, f"{_base(root)}/verification", VERIFICATION_SCHEMA, ["path"], _DECIDED_ORDER)
 
 
 def checksum_verify(files: DataFrame, digest_files: DataFrame, root: str,
@@ -263,127 +189,82 @@ def checksum_verify(files: DataFrame, digest_files: DataFrame, root: str,
     lands, whichever comes first, and keep the verification table current.
 
     Both streams run as one query (a union tagged by kind), so one checkpoint
-    covers both inputs.  After each micro-batch the files it touches -- new
-    files, and files whose digest just landed -- are verified again against
-    the stored hashes and digests and upserted, newest batch first, so a file
-    reported 'no_digest' gets its final outcome once the digest arrives.
+    covers both inputs.  A micro-batch verifies only what it touches: new files,
+    and files whose digest just landed.  Of a file or digest that was published
+    again, the one changed last counts.
     """
-    spark = files.sparkSession
-    hashes, digest_table, verification = _checksum_snapshots(spark, root)
-    hashed = files.select(F.lit("file").alias("kind"), "path",
-                          artifacts.sha256_hex(F.col("content")).alias("actual_sha256"),
-                          F.lit(None).cast("string").alias("body"))
-    described = digest_files.select(F.lit("digest").alias("kind"), "path",
-                                    F.lit(None).cast("string").alias("actual_sha256"), "body")
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch-{epoch}"
-        batch = batch.cache()
-        new_files = batch.filter(F.col("kind") == "file").select("path", "actual_sha256")
-        new_digests = batch.filter(F.col("kind") == "digest").select("path", "body")
-        hashes.merge(new_files, batch_id)
-        digest_table.merge(new_digests, batch_id)
-        touched = (new_files.select("path")
-                   .unionByName(new_digests.select(digests.archive_path(F.col("path")).alias("path")))
-                   .distinct())
+    spark, base = files.sparkSession, _base(root)
+    hashes = CurrentTable(spark, f"{base}/hashes", HASH_SCHEMA, ["path"], ["modification_time", "actual_sha256"])
+    published = CurrentTable(spark, f"{base}/digests", DIGEST_SCHEMA, ["path"], ["modification_time", "body"])
+    verification = verification_table(spark, root)
+    none = F.lit(None).cast("string")
+    hashed = files.select(F.lit("file").alias("kind"), "path", "modification_time",
+                          artifacts.sha256_hex(F.col("content")).alias("actual_sha256"), none.alias("body"))
+    described = digest_files.select(F.lit("digest").alias("kind"), "path", "modification_time", none.alias("actual_sha256"), "body")
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        new_files, new_digests = (batch.filter(F.col("kind") == kind) for kind in ("file", "digest"))
+        hashes.merge(new_files)
+        published.merge(new_digests)
+        touched = new_files.select("path").union(new_digests.select(digests.archive_path(F.col("path")))).distinct()
         affected = hashes.read().join(touched, "path", "left_semi")
-        verified = (artifacts.verify_hashed(affected, digest_table.read())
-                    .withColumn("epoch", F.lit(epoch).cast("long")))
-        verification.merge(verified, batch_id)
+        verification.merge(_decided(artifacts.verify_hashed(affected, published.read()), epoch))
         batch.unpersist()
 
-    writer = (hashed.unionByName(described).writeStream.foreachBatch(upsert)
-              .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint"))
-    return trigger.apply(writer).start()
+    return _start(hashed.unionByName(described), merge, root, trigger)
 
 
 def read_verification(spark: SparkSession, root: str) -> DataFrame:
     """The verification table over every file landed so far."""
-    return _checksum_snapshots(spark, root)[2].read().select("path", "expected_sha256", "actual_sha256", "outcome")
+    return verification_table(spark, root).read().select(*VERIFICATION_COLUMNS)
 
 
 # -- fleet audit -----------------------------------------------------------------
 
+ACTION_SCHEMA = _schema(("host_id", T.LongType()), *((name, T.StringType()) for name in ("product", "current_version", "target_version", "action")), *_DECIDED)
+
+
+def action_table(spark: SparkSession, root: str) -> CurrentTable:
+    return CurrentTable(spark, f"{_base(root)}/actions", ACTION_SCHEMA, installs.STATE_KEYS, _DECIDED_ORDER)
+
+
 def fleet_audit(install_reports: DataFrame, captures: DataFrame, root: str,
                 trigger: Trigger = Trigger()) -> StreamingQuery:
     """Keep per-host update actions current as install reports and release
     captures land.
 
-    One query over both inputs keeps two snapshots: the current install
-    state per (host, product) and the latest release per product.  After each
-    micro-batch the actions of the affected states -- those with a new
-    report, and every state of a product whose latest release changed -- are
-    recomputed and upserted into the action table, ordered by batch so a
-    newer decision replaces an older one.  A batch replayed after a stop
-    recomputes every product it holds captures for.
+    One query over both inputs keeps the install state per host and product
+    and the latest release per product.  A micro-batch then decides again only
+    the states that it touches: those with a new report, and those of a product
+    whose latest release is a capture of this micro-batch.
     """
-    spark = install_reports.sparkSession
-    states, latest, actions = _audit_snapshots(spark, root)
-    install_cols = tables.INSTALL_REPORTS.fieldNames()
-    ok = (releases.classify_captures(captures).filter(F.col("outcome") == releases.OK)
-          .select("product", "release_version", "fetched_at", "response_id"))
-    wide = [*install_cols, "release_version", "fetched_at", "response_id"]
+    spark, base = install_reports.sparkSession, _base(root)
+    states = CurrentTable(spark, f"{base}/install_state", tables.INSTALL_REPORTS, installs.STATE_KEYS, installs.REPORT_ORDER)
+    latest = latest_table(spark, f"{base}/latest")
+    actions = action_table(spark, root)
+    fields = {f.name: f.dataType for f in [*tables.INSTALL_REPORTS.fields, *RELEASES_SCHEMA.fields]}
 
     def pad(df: DataFrame, kind: str) -> DataFrame:
-        types = {f.name: f.dataType for f in [*tables.INSTALL_REPORTS.fields, *LATEST_SCHEMA.fields]}
-        return df.select(F.lit(kind).alias("kind"),
-                         *[(F.col(c) if c in df.columns else F.lit(None).cast(types[c])).alias(c) for c in wide])
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"epoch-{epoch}"
-        batch = batch.cache()
-        reports = batch.filter(F.col("kind") == "install").select(*install_cols)
-        new_latest = releases.latest_releases(
-            batch.filter(F.col("kind") == "capture").withColumn("outcome", F.lit(releases.OK)))
-        states.merge(reports, batch_id)
-        replayed = batch_id in latest.merged_batches()
-        before = None if replayed else latest.read().persist()
-        latest.merge(new_latest, batch_id)
-        current_latest = latest.read()
-        if replayed:
-            # Stopped after this batch reached the latest table: the products
-            # that changed can no longer be told apart, so every product with
-            # a capture in the batch is recomputed.
-            changed = new_latest.select("product").distinct()
-        else:
-            # Only products whose latest release moved; captures repeating the
-            # current latest release leave their hosts alone.
-            changed = current_latest.join(before, [*current_latest.columns], "left_anti").select("product")
-        touched = reports.select("host_id", "product").distinct()
-        current = states.read()
-        affected = (current.join(touched, ["host_id", "product"], "left_semi")
-                    .unionByName(current.join(changed, "product", "left_semi"))
-                    .dropDuplicates(["host_id", "product"]))
-        decided = (installs.decide_actions(affected, current_latest)
-                   .select(*installs.AUDIT_COLUMNS, F.lit(epoch).cast("long").alias("epoch")))
-        actions.merge(decided, batch_id)
-        if before is not None:
-            before.unpersist()
+        return df.select(F.lit(kind).alias("kind"), *((F.col(c) if c in df.columns else F.lit(None).cast(t)).alias(c) for c, t in fields.items()))
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        reports = batch.filter(F.col("kind") == "install").select(*tables.INSTALL_REPORTS.fieldNames())
+        newest = releases.latest_releases(batch.filter(F.col("kind") == "capture"))
+        states.merge(reports)
+        latest.merge(newest)
+        current, released = states.read(), latest.read()
+        moved = released.join(newest.select("product", "response_id"), ["product", "response_id"], "left_semi").select("product", F.lit(True).alias("moved"))
+        touched = reports.select(*installs.STATE_KEYS).distinct().withColumn("reported", F.lit(True))
+        affected = (current.join(touched, installs.STATE_KEYS, "left").join(moved, "product", "left")
+                    .filter("reported or moved").select(*current.columns))
+        actions.merge(_decided(installs.decide_actions(affected, released).select(*installs.AUDIT_COLUMNS), epoch))
         batch.unpersist()
 
-    both = pad(install_reports, "install").unionByName(pad(ok, "capture"))
-    writer = both.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
-    return trigger.apply(writer).start()
-
-
-ACTION_SCHEMA = T.StructType([
-    T.StructField("host_id", T.LongType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("current_version", T.StringType()),
-    T.StructField("target_version", T.StringType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("epoch", T.LongType()),
-])
-
-
-def _audit_snapshots(spark: SparkSession, root: str):
-    root = root.rstrip("/")
-    return (KeyedSnapshot(spark, f"{root}/install_state", tables.INSTALL_REPORTS, installs.STATE_KEYS,
-                          installs.REPORT_ORDER),
-            KeyedSnapshot(spark, f"{root}/latest", LATEST_SCHEMA, ["product"], ["fetched_at", "response_id"],
-                          buckets=8),
-            KeyedSnapshot(spark, f"{root}/actions", ACTION_SCHEMA, installs.STATE_KEYS, ["epoch"]))
+    both = pad(install_reports, "install").unionByName(pad(releases.classify_captures(captures), "capture"))
+    return _start(both, merge, root, trigger)
 
 
 def read_actions(spark: SparkSession, root: str) -> DataFrame:
-    return _audit_snapshots(spark, root)[2].read().select(*installs.AUDIT_COLUMNS)
+    return action_table(spark, root).read().select(*installs.AUDIT_COLUMNS)

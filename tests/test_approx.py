@@ -11,7 +11,7 @@ from fleetlens.functions.times import seconds_between, utc_date
 from fleetlens.sources import tables
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 

@@ -82,14 +82,35 @@ def test_limit_counts_bytes_read(spark):
 
 
 def test_verified_members_only_for_ok(spark):
-    from fleetlens.operators.artifacts import verified_members
     z = make_zip([("p", b"bin")])
     files = files_df(spark, [("a.zip", z), ("b.zip", z)])
     digests = spark.createDataFrame([("a.zip.dgst", T0, f"SHA2-256= {sha(z)}\n"), ("b.zip.dgst", T0, "Not Found")],
                                     tables.ARTIFACT_DIGESTS)
-    for broadcast in (False, True):
-        got = verified_members(files, digests, broadcast_paths=broadcast).collect()
-        assert [(r.path, r.member, r.outcome) for r in got] == [("a.zip", "p", "ok")]
+    got = artifacts.verified_members(files, artifacts.verify_checksums(files, digests)).collect()
+    assert [(r.path, r.member, r.outcome) for r in got] == [("a.zip", "p", "ok")]
+
+
+def test_damaged_lzma_archive_is_corrupt(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("p", b"some text that is worth packing" * 9)
+    whole = buffer.getvalue()
+    start = whole.index(b"p", 30) + 1
+    # deliberately damaged: each copy has another byte of the packed data changed
+    damaged = [(f"{i}.zip", whole[:i] + bytes([whole[i] ^ 255]) + whole[i + 1:]) for i in range(start, start + 40)]
+    got = expand(spark, damaged)
+    assert len(got) == 40 and all(rows[0][3] in ("corrupt", "ok", "too_large") and len(rows) == 1 for rows in got.values())
+    assert any(rows[0][3] == "corrupt" for rows in got.values())
+
+
+def test_member_conflicts_and_single_placement(spark):
+    from fleetlens.plans.fleet import install_manifest
+    path = "m/core/releases/download/v5.1.0/core-linux-64.zip"
+    expanded = artifacts.expand_archives(files_df(spark, [(path, make_zip([("core", b"1"), ("core", b"2"), ("corectl", b"3")]))]))
+    assert [tuple(r) for r in artifacts.archive_member_conflicts(expanded).collect()] == [(path, "core", 2, 2)]
+    run = spark.createDataFrame([(1, "core", path, "installed", False)], "host_id long, product string, archive_path string, outcome string, skip_geo_data boolean")
+    got = install_manifest(run, artifacts.local_archive_install(expanded)).collect()
+    assert sorted((r.destination, r.action) for r in got) == [("/usr/local/bin/core", "install"), ("/usr/local/bin/corectl", "install")]
 
 
 def test_local_install_placements(spark):

@@ -1,5 +1,5 @@
-"""Keyed snapshots and streaming jobs: any batch order, replays, a stop
-between writing and committing, and restarts from a checkpoint."""
+"""Current-row tables and streaming jobs: any batch order, replays, a stop at
+any point of a write, late rows and restarts from a checkpoint."""
 
 import os
 import tempfile
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import audits
 from fleetlens.operators import installs, platforms, releases
-from fleetlens.sinks.snapshots import KeyedSnapshot
+from fleetlens.sinks.current import CurrentTable
 from fleetlens.sources import tables
 
 from rows import spark_rows
@@ -36,37 +36,44 @@ def test_host_state_any_order_with_replays(spark, folder, scratch, order):
     table = audits.host_state_table(spark, f"{scratch}/hosts")
     parts = batches(reports, "report_id")
     for i in order:
-        table.merge(parts[i], f"b{i}")
+        table.merge(parts[i])
     expected = platforms.current_hosts(reports).select(*table.read().columns)
     assert spark_rows(table.read()) == spark_rows(expected)
-    assert sorted(table.merged_batches()) == sorted({f"b{i}" for i in order})
+    compact = table.compact_to(f"{scratch}/compact")
+    assert spark_rows(compact.read()) == spark_rows(expected)
 
 
-def test_stop_before_commit_loses_nothing(spark, folder, scratch, monkeypatch):
+def test_stop_during_a_write_loses_nothing(spark, folder, scratch):
     reports = tables.install_reports(spark, folder)
     table = audits.install_state_table(spark, f"{scratch}/installs")
     parts = batches(reports, "report_id", 2)
-    table.merge(parts[0], "b0")
-
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped")  # simulated crash after the data folder is written
-
-    monkeypatch.setattr(KeyedSnapshot, "_commit", stop)
-    with pytest.raises(RuntimeError):
-        table.merge(parts[1], "b1")
-    monkeypatch.undo()
-    assert table.merged_batches() == ["b0"]
-    table.merge(parts[1], "b1")
+    # what a stop leaves: a task's unfinished folder, before and after other batches
+    os.makedirs(f"{scratch}/installs/_temporary/0/_temporary/attempt_0")
+    assert table.read().isEmpty()
+    table.merge(parts[0])
+    table.merge(parts[1].limit(40))  # a batch of which only some files were moved into place
+    os.makedirs(f"{scratch}/installs/_temporary/0/task_1", exist_ok=True)
+    parts[1].write.parquet(f"{scratch}/installs/_temporary/0/task_1/files")
+    table.merge(parts[1])
     expected = installs.current_installs(reports).select(*table.read().columns)
     assert spark_rows(table.read()) == spark_rows(expected)
 
 
+def test_a_merge_writes_no_more_than_its_batch(spark, folder, scratch):
+    reports = tables.host_reports(spark, folder)
+    table = audits.host_state_table(spark, f"{scratch}/hosts")
+    table.merge(reports)
+    before = spark.read.parquet(table.path).count()
+    table.merge(reports.limit(5))
+    assert spark.read.parquet(table.path).count() <= before + 5
+
+
 def test_release_tables(spark, folder, scratch):
     captures = tables.api_responses(spark, folder)
     rel = audits.release_tables(spark, f"{scratch}/rel")
     parts = batches(captures, "response_id", 3)
     for i in [2, 0, 1, 0]:
-        rel.merge(parts[i], f"b{i}")
+        rel.merge(parts[i])
     assert spark_rows(rel.releases.read()) == spark_rows(releases.extract_releases(captures))
     latest = releases.latest_releases(releases.classify_captures(captures))
     assert spark_rows(rel.latest.read()) == spark_rows(latest.select(*rel.latest.read().columns))
@@ -128,17 +135,17 @@ def test_streaming_audit_resumes_after_stop_between_merges(spark, folder, scratc
     landing, root = f"{scratch}/landing", f"{scratch}/audit"
     land(spark, reports, landing, "install_reports", 2)
     land(spark, captures, landing, "api_responses", 2)
-    merge = KeyedSnapshot.merge
+    merge = CurrentTable.merge
     calls = {"actions": 0}
 
-    def stop_before_actions(self, batch, batch_id):
-        if self.root.endswith("/actions"):
+    def stop_before_actions(self, batch):
+        if self.path.endswith("/actions"):
             calls["actions"] += 1
             if calls["actions"] == 2:
                 raise RuntimeError("stopped")  # simulated crash inside the second micro-batch
-        return merge(self, batch, batch_id)
+        return merge(self, batch)
 
-    monkeypatch.setattr(KeyedSnapshot, "merge", stop_before_actions)
+    monkeypatch.setattr(CurrentTable, "merge", stop_before_actions)
     with pytest.raises(Exception):
         audits.streaming_fleet_audit(spark, landing, root, max_files_per_trigger=1)
     monkeypatch.undo()
@@ -147,19 +154,21 @@ def test_streaming_audit_resumes_after_stop_between_merges(spark, folder, scratc
     assert spark_rows(got) == spark_rows(installs.audit_versions(reports, latest))
 
 
-def test_insert_once_appends_and_compacts(spark, folder, scratch):
-    from fleetlens.sinks.snapshots import InsertOnceTable
-    captures = tables.api_responses(spark, folder)
-    parsed = releases.classify_captures(captures).select(*releases.RELEASE_COLUMNS)
-    table = InsertOnceTable(spark, f"{scratch}/once", parsed.schema, ["response_id"], ["response_id"])
-    parts = batches(parsed, "response_id", 3)
-    for i in [1, 0, 1, 2]:
-        table.merge(parts[i], f"b{i}")
-    table.merge(parsed, "everything-again")
-    expected = spark_rows(releases.extract_releases(captures))
-    assert spark_rows(table.read()) == expected
-    table.compact()
-    assert spark_rows(table.read()) == expected
+def test_captures_that_land_days_late_count(spark, scratch):
+    import datetime
+    day = datetime.datetime(2025, 3, 1)
+
+    def capture(i, lands):  # made up for the test
+        raw = "HTTP/1.1 200 OK\r\n\r\n" + '{"tag_name": "v1.0.%d"}' % i
+        return (i, "core", day, day + datetime.timedelta(days=lands), raw)
+
+    landing = f"{scratch}/landing"
+    for row in (capture(1, 0), capture(3, 9), capture(2, 3), capture(1, 0)):
+        spark.createDataFrame([row], tables.API_RESPONSES).coalesce(1).write.mode("append").parquet(f"{landing}/api_responses.parquet")
+    got = audits.streaming_release_extract(spark, landing, f"{scratch}/r", max_files_per_trigger=1)
+    assert sorted(r.response_id for r in got.collect()) == [1, 2, 3]
+    health = audits.streaming_fetch_health(spark, landing, f"{scratch}/h", max_files_per_trigger=1)
+    assert [tuple(r) for r in health.collect()] == [("core", day, 1, 0, 0, 2)]
 
 
 def test_streaming_checksums_digest_after_file(spark, folder, scratch):
@@ -175,18 +184,6 @@ def test_streaming_checksums_digest_after_file(spark, folder, scratch):
     assert spark_rows(final) == spark_rows(artifacts.verify_checksums(files, digests))
 
 
-def test_insert_once_compacts_by_itself(spark, folder, scratch):
-    from fleetlens.sinks.snapshots import InsertOnceTable
-    parsed = releases.classify_captures(tables.api_responses(spark, folder)).select(*releases.RELEASE_COLUMNS)
-    table = InsertOnceTable(spark, f"{scratch}/once", parsed.schema, ["response_id"], ["response_id"], buckets=4)
-    table.max_folders = 2
-    for i, part in enumerate(batches(parsed, "response_id", 4)):
-        table.merge(part, f"b{i}")
-    _, folder_map, merged = table._head()
-    assert len(set(folder_map.values())) <= 2 and len(merged) == 4
-    assert spark_rows(table.read()) == spark_rows(parsed.distinct())
-
-
 def test_hot_key_batch(spark, scratch):
     import datetime
     t0 = datetime.datetime(2025, 1, 1)
@@ -195,7 +192,7 @@ def test_hot_key_batch(spark, scratch):
              False, False, True, ["apt"], []) for i in range(300)]
     reports = spark.createDataFrame(rows, tables.HOST_REPORTS)
     table = audits.host_state_table(spark, f"{scratch}/hot")
-    table.merge(reports, "b0")
+    table.merge(reports)
     got = {r.host_id: r.report_id for r in table.read().collect()}
     assert got[7] == 299 and len(got) == 1 + len([i for i in range(300) if i % 3 == 0])
 

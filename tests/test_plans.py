@@ -81,3 +81,29 @@ def test_hot_keys_reduce_before_shuffle(spark, folder):
     plan = formatted(releases.latest_version_regressions(releases.extract_releases(captures)))
     windows = re.findall(r"Window[^\n]*\n(?:[^\n(][^\n]*\n)*", plan)
     assert any("_nb_bucket" in w for w in windows)
+
+
+def test_verified_expansion_shuffles_no_content(spark, folder):
+    files = tables.artifact_files(spark, folder)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        verification = artifacts.verify_checksums(files, tables.artifact_digests(spark, folder))
+        plan = formatted(artifacts.verified_members(files, verification))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = node_sections(plan, "Exchange")
+    assert exchanges and all("content" not in section.split("Arguments")[0] for section in exchanges)
+
+
+def test_host_history_shuffles_reports_once(spark, folder):
+    history = platforms.host_fact_history(tables.host_reports(spark, folder))
+    history.collect()
+    final = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = re.findall(r"(?<!Reused)(?<!Broadcast)Exchange (?:hash|range|round|single)", final, re.IGNORECASE)
+    assert 0 < len(shuffles) <= 5
+
+
+def test_distinct_estimates_shuffle_sketches(spark, folder):
+    for df in (platforms.approx_daily_reporting_hosts(tables.host_reports(spark, folder)),
+               installs.approx_version_reach(tables.install_reports(spark, folder))):
+        assert all("host_id" not in section.split("Arguments")[0] for section in node_sections(formatted(df), "Exchange"))
