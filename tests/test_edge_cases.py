@@ -46,6 +46,11 @@ RELEASE_CASES = [
      "ok", "v2.0.0", 200),
     (HEAD + '{"notes":"' + "n\u00e9 " * 10000 + '","tag_name":"v3.0.0"}', "ok", "v3.0.0", 200),
     ("HTTP/2 200 \r\nx-pad: " + "c" * 20000, "no_tag", None, 200),
+    # bodies that are not exactly one JSON object
+    (HEAD + '{"tag_name":"v1.0.0"} trailing', "no_tag", None, 200),
+    (HEAD + '{"tag_name":"v1.0.0"}\n{"tag_name":"v2.0.0"}', "no_tag", None, 200),
+    (HEAD + '{"tag_name":"v1.0.0"},{"tag_name":"v2.0.0"}', "no_tag", None, 200),
+    (HEAD + "{'tag_name':'v1.0.0'}", "no_tag", None, 200),
 ]
 
 
@@ -150,6 +155,24 @@ def test_platform_rules(spark):
     assert [(r.arch, r.package_manager, r.outcome) for r in got] == [c[7] for c in PLATFORM_CASES]
 
 
+def test_missing_tools_beside_a_null(spark):
+    hosts = host_rows(spark, [("Linux", "x86_64", "", False, False, True, ["apt"], None)]).withColumn("tools", F.expr("array('curl', null)"))
+    got = platforms.missing_dependencies(hosts).collect()
+    assert sorted(r.tool for r in got) == ["tput", "unzip"]
+
+
+def test_fact_history_periods(spark):
+    facts = ["Linux", "x86_64", "a b", True, False, False, True, ["apt", "dnf"], []]
+    steps = [(0, {}), (30, {}), (60, {2: None}), (61, {2: None}), (400, {}), (401, {7: ["dnf", "apt"]})]  # days and changes
+    rows = []
+    for i, (day, change) in enumerate(steps):
+        at = T0 + datetime.timedelta(days=day)
+        rows.append((i, 5, at, at, "h", *[change.get(k, v) for k, v in enumerate(facts)]))
+    got = platforms.host_fact_history(spark.createDataFrame([*rows, rows[1]], tables.HOST_REPORTS)).orderBy("valid_from").collect()
+    assert [((r.valid_from - T0).days, r.valid_to and (r.valid_to - T0).days, r.reports, r.cpu_features, r.package_managers) for r in got] == [
+        (0, 60, 2, "a b", ["apt", "dnf"]), (60, 400, 2, None, ["apt", "dnf"]), (400, 401, 1, "a b", ["apt", "dnf"]), (401, None, 1, "a b", ["dnf", "apt"])]
+
+
 def test_all_machine_names(spark):
     names = ["i386", "i686", "amd64", "x86_64", "armv5tel", "armv6l", "armv7", "armv7l", "armv8", "aarch64",
              "mips", "mipsle", "mips64", "mips64le", "ppc64", "ppc64le", "riscv64", "s390x"]
