@@ -84,6 +84,10 @@ def fleet_removal_check(spark: SparkSession, folder: str) -> DataFrame:
     return installs.fleet_removal_check(tables.install_reports(spark, folder))
 
 
+def removal_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return installs.removal_manifest(tables.install_reports(spark, folder))
+
+
 def pinned_downgrades(spark: SparkSession, folder: str) -> DataFrame:
     return installs.pinned_downgrades(
         installs.audit_versions(tables.install_reports(spark, folder), _latest(spark, folder)))
@@ -133,6 +137,10 @@ def host_fact_history(spark: SparkSession, folder: str) -> DataFrame:
     return platforms.host_fact_history(tables.host_reports(spark, folder))
 
 
+def host_tool_history(spark: SparkSession, folder: str) -> DataFrame:
+    return platforms.host_tool_history(tables.host_reports(spark, folder))
+
+
 # -- artifacts --------------------------------------------------------------
 
 def artifact_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,6 +185,12 @@ def mirror_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return artifacts.mirror_consistency(tables.artifact_files(spark, folder))
 
 
+def mirror_folder_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Files are read and hashed once; the audit works on the stored listing."""
+    listing = write_table(artifacts.folder_listing(tables.mirror_files(spark, folder)), run_folder(spark, "folder_listing"))
+    return write_table(artifacts.folder_audit(listing), run_folder(spark, "folder_audit"))
+
+
 def local_archive_install(spark: SparkSession, folder: str) -> DataFrame:
     return artifacts.local_archive_install(artifacts.expand_archives(tables.artifact_files(spark, folder)))
 
@@ -223,6 +237,11 @@ def service_start_command(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.service_start_command(run)
 
 
+def service_dropin_files(spark: SparkSession, folder: str) -> DataFrame:
+    run, _ = _run(spark, folder)
+    return fleet.service_dropin_files(run)
+
+
 def host_download_targets(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.host_download_targets(_decisions(spark, folder))
 

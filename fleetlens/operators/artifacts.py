@@ -95,6 +95,29 @@ def digest_reconciliation(files: DataFrame, digest_files: DataFrame) -> DataFram
         F.coalesce(F.col("outcome"), F.lit(ORPHAN_DIGEST)).alias("outcome"))
 
 
+def folder_listing(files: DataFrame) -> DataFrame:
+    """Every file of whole folders with length, hash and kind by its suffix,
+    and the text of digest files."""
+    path = F.col("path")
+    kind = F.when(path.endswith(".zip"), F.lit("archive")).when(path.endswith(digests.DIGEST_SUFFIX), F.lit("digest")).otherwise(F.lit("stray"))
+    return files.select(
+        "path", kind.alias("kind"), F.substring_index(path, "/", -1).rlike("^[._]").alias("hidden"),
+        F.octet_length("content").cast("bigint").alias("length"), sha256_hex(F.col("content")).alias("sha256"),
+        F.when(kind == "digest", F.col("content").cast("string")).alias("body"))
+
+
+def folder_audit(listing: DataFrame) -> DataFrame:
+    """One row per listed file: archives with their checksum outcome against
+    the digest file beside them, digests with whether their file exists."""
+    described = listing.filter(F.col("kind") == "digest")
+    archive = verify_hashed(listing.filter(F.col("kind") == "archive").select("path", F.col("sha256").alias("actual_sha256")),
+                            described.select("path", "body")).select("path", "outcome")
+    digest = (described.select("path", digests.archive_path(F.col("path")).alias("_file"))
+              .join(listing.select(F.col("path").alias("_file"), F.lit(OK).alias("_found")), "_file", "left")
+              .select("path", F.coalesce("_found", F.lit(ORPHAN_DIGEST)).alias("outcome")))
+    return listing.drop("body").join(archive.unionByName(digest), "path", "left")
+
+
 def expand_archives(files: DataFrame, limit: int = archives.DEFAULT_LIMIT) -> DataFrame:
     """One row per file member of each ZIP archive, or one 'corrupt' or
     'too_large' row for an archive that cannot be expanded in full.

@@ -136,6 +136,22 @@ def fleet_removal_check(install_reports: DataFrame) -> DataFrame:
                     (unit & running).alias("stop_first")))
 
 
+def removal_manifest(install_reports: DataFrame) -> DataFrame:
+    """Every path that removing a product deletes from a host ('remove', or
+    'remove_if_present') and every one left for manual cleanup ('keep')."""
+    states = (current_installs(install_reports, ["unit_installed", "config_dir"])
+              .filter(F.coalesce(F.col("unit_installed"), F.lit(False))))
+    product, unit = F.col("product"), "/etc/systemd/system/"
+    named = lambda before, after="": F.concat(F.lit(before), product, F.lit(after))
+    configuration = F.coalesce(F.nullif(F.col("config_dir"), F.lit("")), named("/usr/local/etc/"))
+    entries = [
+        *((path, "remove") for path in (named("/usr/local/bin/"), named("/usr/local/share/"), named(unit, ".service"), named(unit, "@.service"),
+                                        named(unit, ".service.d"), named(unit, "@.service.d"))),
+        (named("/usr/local/bin/", "ctl"), "remove_if_present"), (named("/var/log/", "/"), "keep"), (configuration, "keep")]
+    rows = F.array_distinct(F.array(*(F.struct(path.alias("path"), F.lit(action).alias("action")) for path, action in entries)))
+    return states.select("host_id", "product", F.explode(rows).alias("r")).select("host_id", "product", "r.path", "r.action")
+
+
 def pinned_downgrades(audit: DataFrame) -> DataFrame:
     """Pinned states whose pin is an older valid version than the valid installed one."""
     target = versions.version_key(F.col("target_version"))

@@ -63,12 +63,16 @@ ARTIFACT_DIGESTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Whole mirror folders are listed like release archives.
+MIRROR_FILES = ARTIFACT_FILES
+
 SCHEMAS = {
     "api_responses": API_RESPONSES,
     "host_reports": HOST_REPORTS,
     "install_reports": INSTALL_REPORTS,
     "artifact_files": ARTIFACT_FILES,
     "artifact_digests": ARTIFACT_DIGESTS,
+    "mirror_files": MIRROR_FILES,
 }
 
 
@@ -118,3 +122,7 @@ def artifact_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def artifact_digests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "artifact_digests")
+
+
+def mirror_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "mirror_files")
