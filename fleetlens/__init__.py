@@ -10,14 +10,14 @@ Layout:
 
 * ``audits``     -- one function per job, taking a session and the folder of
                     input tables.
-* ``sources``    -- declared schemas and readers for the five input tables
+* ``sources``    -- declared schemas and readers for the input tables
                     and for folders of release files.
 * ``functions``  -- column expressions (HTTP status, version parsing, digest
                     parsing, platform lookup) shared by the jobs.
 * ``operators``  -- one DataFrame job per question, grouped by input.
 * ``plans``      -- installer modes composed from several operators.
-* ``sinks``      -- written result tables, idempotent keyed snapshots and
-                    insert-once tables.
+* ``sinks``      -- written result tables, and tables that keep the newest row
+                    per key.
 * ``streaming``  -- Structured Streaming versions of the jobs.
 """
 

@@ -15,6 +15,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_month(ts: Column) -> Column:
+    """The first day of the UTC month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def hour_index(ts: Column) -> Column:
     """Whole UTC hours since the epoch."""
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))

@@ -16,42 +16,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from fleetlens.functions.times import utc_date
+from fleetlens.functions.times import utc_month
 from fleetlens.operators.state import latest_per_key
 
 
 class CurrentTable:
     """``keys`` identify a row; among rows of one key, the greatest ``order``
-    tuple wins.  With ``day_of``, a timestamp column that all copies of a key
-    share, the folder is partitioned by its UTC day, and days can be read alone."""
+    tuple wins.  With ``month_of``, a timestamp column that all copies of a key
+    share, the folder is partitioned by its UTC month, and months can be read alone."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 order: Sequence[str], day_of: str | None = None):
+                 order: Sequence[str], month_of: str | None = None):
         self.spark, self.path, self.schema = spark, path, schema
-        self.keys, self.order, self.day_of = list(keys), list(order), day_of
+        self.keys, self.order, self.month_of = list(keys), list(order), month_of
 
     def merge(self, batch: DataFrame) -> None:
         rows = latest_per_key(batch.select(*self.schema.fieldNames()), self.keys, self.order)
-        if self.day_of:
-            rows.withColumn("day", utc_date(F.col(self.day_of))).write.mode("append").partitionBy("day").parquet(self.path)
+        if self.month_of:
+            # One file per month and batch; only a month with much data is split.
+            rows.withColumn("month", utc_month(F.col(self.month_of))).hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(self.path)
         else:
             rows.write.mode("append").parquet(self.path)
 
-    def read(self, days: Sequence | None = None) -> DataFrame:
-        """The newest row per key; of these ``days`` only, if given."""
+    def read(self, months: Sequence | None = None) -> DataFrame:
+        """The newest row per key; of these ``months`` only, if given."""
         try:
             rows = self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], self.schema)
-        if days is not None and "day" in rows.columns:
-            rows = rows.filter(F.col("day").isin(list(days)))
+        if months is not None and "month" in rows.columns:
+            rows = rows.filter(F.col("month").isin(list(months)))
         return latest_per_key(rows.select(*self.schema.fieldNames()), self.keys, self.order)
 
     def compact_to(self, path: str) -> CurrentTable:
         """Write only the newest rows to a new folder, and return the table
         there.  The old folder stays, for readers that still use it."""
-        compact = CurrentTable(self.spark, path, self.schema, self.keys, self.order, self.day_of)
+        compact = CurrentTable(self.spark, path, self.schema, self.keys, self.order, self.month_of)
         compact.merge(self.read())
         return compact

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions import digests
-from fleetlens.functions.times import utc_date, utc_hour_start
+from fleetlens.functions.times import utc_hour_start, utc_month
 from fleetlens.operators import artifacts, installs, platforms, releases
 from fleetlens.sinks.current import CurrentTable
 from fleetlens.sources import tables
@@ -76,7 +76,7 @@ RELEASES_SCHEMA = _schema(("response_id", T.LongType()), ("product", T.StringTyp
 
 def releases_table(spark: SparkSession, path: str) -> CurrentTable:
     """One row per capture.  Repeated deliveries are equal rows."""
-    return CurrentTable(spark, path, RELEASES_SCHEMA, ["response_id"], ["fetched_at"], day_of="fetched_at")
+    return CurrentTable(spark, path, RELEASES_SCHEMA, ["response_id"], ["fetched_at"], month_of="fetched_at")
 
 
 def release_extract(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -> StreamingQuery:
@@ -111,19 +111,19 @@ def hourly_health(arrivals: DataFrame) -> DataFrame:
 def fetch_health(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Keep the counts per product and fetch hour current.
 
-    Captures are stored by fetch day.  A micro-batch counts again only the hours
-    that it adds to, and reads only their days: an hour is closed as soon as
+    Captures are stored by fetch month.  A micro-batch counts again only the hours
+    that it adds to, and reads only their months: an hour is closed as soon as
     nothing more lands for it, and opens again for a capture that comes days late."""
     spark = captures.sparkSession
-    arrivals = CurrentTable(spark, f"{_base(root)}/arrivals", ARRIVALS_SCHEMA, ["response_id"], ["fetched_at"], day_of="fetched_at")
+    arrivals = CurrentTable(spark, f"{_base(root)}/arrivals", ARRIVALS_SCHEMA, ["response_id"], ["fetched_at"], month_of="fetched_at")
     counts = health_table(spark, root)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         batch = batch.select(*ARRIVALS_SCHEMA.fieldNames()).persist()
         arrivals.merge(batch)
-        days = [row[0] for row in batch.select(utc_date(F.col("fetched_at"))).distinct().collect()]
+        months = [row[0] for row in batch.select(utc_month(F.col("fetched_at"))).distinct().collect()]
         touched = batch.select("product", utc_hour_start(F.col("fetched_at")).alias("window_start")).distinct()
-        counts.merge(_decided(hourly_health(arrivals.read(days)).join(touched, ["product", "window_start"], "left_semi"), epoch))
+        counts.merge(_decided(hourly_health(arrivals.read(months)).join(touched, ["product", "window_start"], "left_semi"), epoch))
         batch.unpersist()
 
     return _start(releases.classify_captures(captures), merge, root, trigger)
