@@ -10,9 +10,12 @@
    short ones merged with a heap, and what may still qualify is probed in the
    long lists by binary search.
 
-A large group is cut into blocks, and every pair of blocks is searched, so no
-task holds a whole hot group and no pair is left out.  A search skips what is
-linked already, so a group of n copies gives fewer than n links, not n squared.
+No task holds a whole hot group.  A large one is cut into blocks that are searched
+alone, with a few members of the group in all of them, so its copies end up in
+one class.  What then lies outside the group's largest class is searched against
+all blocks.  Two members of the largest class are linked already, so no link
+between classes is left out, and a group of n copies takes time in proportion to
+n.  Only a large group of documents that differ takes more.
 """
 
 from __future__ import annotations
@@ -36,8 +39,8 @@ SHINGLE = 4
 #: Similarity in hundredths: 100 * intersection >= PERCENT * union.
 PERCENT = 85
 KEYS = 12
-#: Documents per block of a group.
-BLOCK = 4000
+#: Documents per block of a group, and how many of them, about, stand in all its blocks.
+BLOCK, SHARED = 2000, 20
 
 _SALTS = mix(np.arange(1, KEYS + 1, dtype=np.uint64) << np.uint64(20))
 
@@ -78,9 +81,10 @@ def _signatures(size: int):
     return run
 
 
-def _linked_within(ids: list[int], texts: list[bytes], size: int, percent: int) -> list[tuple[int, int]]:
+def _linked_within(ids: list[int], texts: list[bytes], known: list[int], size: int, percent: int) -> list[tuple[int, int]]:
     """Links that connect the similar documents of one group, or of two blocks
-    of one: a forest, not all pairs."""
+    of one: a forest, not all pairs.  Documents of one ``known`` class count as
+    linked."""
     grams, first = _shingle_sets(split_words(texts, lower=True), size)
     order = np.argsort(np.diff(first), kind="stable").tolist()
     sets = [grams[first[i]:first[i + 1]] for i in order]
@@ -93,7 +97,8 @@ def _linked_within(ids: list[int], texts: list[bytes], size: int, percent: int)
     member = owner[by_token].tolist()
     which = np.empty(len(token), np.int64)
     which[by_token] = np.repeat(np.arange(len(lists_at)), np.diff(bounds))
-    root = list(range(len(sets)))
+    classes: dict[int, int] = {}
+    root = [classes.setdefault(known[i], place) for place, i in enumerate(order)]
 
     def find(x: int) -> int:
         while root[x] != x:
@@ -101,7 +106,7 @@ def _linked_within(ids: list[int], texts: list[bytes], size: int, percent: int)
             x = root[x]
         return x
 
-    links, left, begin = [], len(sets) - 1, 0
+    links, left, begin = [], len(classes) - 1, 0
     for x, n in enumerate(sizes):
         own = which[begin:begin + n].tolist()
         begin += n
@@ -134,26 +139,63 @@ def _linked_within(ids: list[int], texts: list[bytes], size: int, percent: int)
 
 def _search(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by group and block pair."""
+        """Rows come sorted by group and part."""
         held: tuple | None = None
         ids: list[int] = []
         texts: list[bytes] = []
+        known: list[int] = []
 
         def found() -> pa.RecordBatch:
-            links = _linked_within(ids, texts, size, percent) if len(ids) > 1 else []
+            links = _linked_within(ids, texts, known, size, percent) if len(ids) > 1 else []
             return pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
         for batch in batches:
-            for group, pair, i, text in zip(*(batch.column(c).to_pylist() for c in ("group", "pair", "id")), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
-                if (group, pair) != held:
+            columns = [batch.column(c).to_pylist() for c in ("group", "part", "id", "known")]
+            for group, part, i, known_class, text in zip(*columns, batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
+                if (group, part) != held:
                     yield found()
-                    held, ids, texts = (group, pair), [], []
+                    held, ids, texts, known = (group, part), [], [], []
                 ids.append(i)
                 texts.append(text)
+                known.append(known_class)
         yield found()
     return run
 
 
+def _links(keyed: DataFrame, places: DataFrame, size: int, percent: int) -> DataFrame:
+    """Search each part of each group.  ``places`` has ``id``, ``known``, ``group`` and ``parts``."""
+    members = (places.select("id", "known", "group", F.explode("parts").alias("part"))
+               .groupBy("id", "known").agg(F.collect_set(F.struct("group", "part")).alias("places")))
+    sent = keyed.join(members, "id").select("id", "known", "text", F.explode("places").alias("p")).select("p.group", "p.part", "id", "known", "text")
+    return sent.repartition("group", "part").sortWithinPartitions("group", "part", "id").mapInArrow(_search(size, percent), "a long, b long")
+
+
+def _within_blocks(grouped: DataFrame) -> DataFrame:
+    """Each member's block, and all blocks for the few shared members."""
+    blocks, place = F.ceil(F.col("members") / BLOCK), F.xxhash64("id", "group")
+    shared = F.pmod(F.xxhash64("group", "id"), F.ceil(F.col("members") / SHARED)) == 0
+    return grouped.select("id", F.col("id").alias("known"), "group",
+                          F.when(shared, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(place, blocks))).alias("parts"))
+
+
+def _across_blocks(large: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of blocks for large groups that hold several classes.  The blocks of
+    the largest class come last and are not paired with each other."""
+    placed = large.join(classes, large.id == classes.vertex, "left").select("id", "group", F.coalesce("component", "id").alias("known"))
+    per_group = (placed.groupBy("group", "known").agg(F.count("*").alias("n"))
+                 .groupBy("group").agg(F.max(F.struct("n", "known")).alias("largest"), F.sum("n").alias("members"))
+                 .filter("largest.n < members")
+                 .select("group", F.col("largest.known").alias("largest"), F.ceil((F.col("members") - F.col("largest.n")) / BLOCK).alias("others"),
+                         F.ceil(F.col("largest.n") / BLOCK).alias("blocks")))
+    place, inside = F.xxhash64("id", "group"), F.col("known") == F.col("largest")
+    every = F.col("others") + F.col("blocks")
+    own = F.when(inside, F.col("others") + F.pmod(place, "blocks")).otherwise(F.pmod(place, "others"))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(inside, F.col("others")).otherwise(every) - 1)
+    return (placed.join(per_group, "group").withColumn("own", own)
+            .select("id", "known", "group", F.transform(F.filter(partners, lambda o: o != F.col("own")),
+                                                        lambda o: F.least("own", o) * every + F.greatest("own", o)).alias("parts")))
+
+
 def ngram_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``n_shingles`` and ``component_id``,
@@ -179,15 +221,15 @@ def ngram_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     # Groups with the same members need only one search.
     groups = (keys.groupBy("group").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
               .filter("members > 1").groupBy("members", "who").agg(F.min("group").alias("group")))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int")
-    places = (keys.join(groups, "group").withColumn("blocks", blocks).withColumn("own", own)
-              .select("id", "group", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                                                           lambda o: F.least("own", o) * F.col("blocks") + F.greatest("own", o))).alias("pair")))
-    members = places.groupBy("id").agg(F.collect_set(F.struct("group", "pair")).alias("places"))
-    sent = keyed.join(members, "id").select("id", "text", F.explode("places").alias("p")).select("p.group", "p.pair", "id", "text")
-    links = (sent.repartition("group", "pair").sortWithinPartitions("group", "pair", "id").mapInArrow(_search(size, percent), "a long, b long"))
-    classes = connected_components(spark, links.union(equal))
+    path = run_folder(spark, "shingle_groups")
+    keys.join(groups, "group").select("id", "group", "members").write.parquet(path)
+    grouped = spark.read.parquet(path)
+
+    classes = connected_components(spark, _links(keyed, _within_blocks(grouped), size, percent).union(equal))
+    large = grouped.filter(F.col("members") > BLOCK)
+    if not large.isEmpty():
+        across = _links(keyed, _across_blocks(large, classes), size, percent)
+        classes = connected_components(spark, across.union(classes))
     return (signed.join(classes, signed.id == classes.vertex, "left")
             .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 

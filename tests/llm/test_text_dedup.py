@@ -58,9 +58,10 @@ def test_remove_repeated_rows_and_empty_table(spark):
     assert substring_dedup.remove_repeated(docs.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize(("size", "percent", "block"), [(4, 85, 4000), (5, 80, 7)])
-def test_near_copy_classes(spark, monkeypatch, size, percent, block):
+@pytest.mark.parametrize(("size", "percent", "block", "shared"), [(4, 85, 4000, 20), (5, 80, 7, 20), (4, 85, 3, 1)])
+def test_near_copy_classes(spark, monkeypatch, size, percent, block, shared):
     monkeypatch.setattr(ngram_join, "BLOCK", block)  # a small one cuts the group of copies into blocks
+    monkeypatch.setattr(ngram_join, "SHARED", shared)  # few shared members leave links to be found across blocks
     texts = odd_texts()
     sets = []
     for text in texts:
