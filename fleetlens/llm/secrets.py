@@ -9,7 +9,9 @@ random key adds almost all of its information, and is reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -76,13 +78,19 @@ class SecretFinder:
         spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
         if not any(word in lower for word in _SENSITIVE):
             return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
-        covered, at = [s[1:] for s in spans], 0
+        ordered = sorted(s[1:] for s in spans)
+        begins, stops = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+        # Contexts and candidates are walked in step, so time grows with the length of the text.
+        at, m = 0, _CANDIDATE.search(text)
         for context in _CONTEXT.finditer(text):
-            begin = max(at, context.end())
-            while (m := _CANDIDATE.search(text, begin)) and m.start() <= context.end() + _REACH:
-                begin = at = m.end()
-                if not any(a < m.end() and m.start() < b for a, b in covered) and self.is_random(text, m):
-                    spans.append(("novel", *m.span()))
+            at = max(at, context.end())
+            while m and m.start() <= context.end() + _REACH:
+                if m.start() >= at:
+                    at = m.end()
+                    before = bisect_left(begins, at)
+                    if not (before and stops[before - 1] > m.start()) and self.is_random(text, m):
+                        spans.append(("novel", *m.span()))
+                m = _CANDIDATE.search(text, at)
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
