@@ -237,10 +237,16 @@ def ngram_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
 def drop_near_copies(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each class of near copies: the
-    one with the smallest id.  Rows with a null id or an empty text stay."""
+    one with the smallest id.  Rows with a null id or an empty text stay, but of
+    rows that agree in both id and text only one does."""
     classes = ngram_classes(spark, docs, id_col, text_col, size, percent)
     copies = classes.filter("id <> component_id").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(copies, id_col, "left_anti")
+    kept = docs.join(copies, id_col, "left_anti").select(docs.columns)
+    repeated = classes.groupBy(F.col("id").alias("repeated_id")).agg(F.count("*").alias("n")).filter("n > 1").select("repeated_id")
+    if repeated.isEmpty():
+        return kept
+    same = kept[id_col].cast("long").eqNullSafe(repeated["repeated_id"])
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,15 @@ def test_near_copies_of_odd_rows(spark):
     assert ngram_join.ngram_classes(spark, docs.limit(0)).isEmpty()
 
 
+def test_repeated_rows_stay_once(spark):
+    copied, other = "a b c d e f", "g h i j k l"
+    rows = [(3, copied), (3, copied), (4, copied), (None, copied), (None, copied), (None, other), (7, other), (7, "m n o p q r"), (8, None), (8, None), (9, "")]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id long, text string, id string, n int")
+    kept = ngram_join.drop_near_copies(spark, docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(set(rows) - {(4, copied)})
+
+
 def test_components_of_long_chains(spark):
     chain = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     other = spark.createDataFrame([(100, 101), (101, 100), (102, 102), (None, 3)], "a long, b long")
