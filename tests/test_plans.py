@@ -8,8 +8,10 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import artifacts, installs, platforms, releases
+from fleetlens.plans import fleet
 from fleetlens.sources import tables
 
 
@@ -107,3 +109,31 @@ def test_distinct_estimates_shuffle_sketches(spark, folder):
     for df in (platforms.approx_daily_reporting_hosts(tables.host_reports(spark, folder)),
                installs.approx_version_reach(tables.install_reports(spark, folder))):
         assert all("host_id" not in section.split("Arguments")[0] for section in node_sections(formatted(df), "Exchange"))
+
+
+def test_hosts_without_download_spread_over_tasks(spark):
+    """Of 4,000 hosts, one in ten installs the same archive and the others are up to date."""
+    installing = F.col("id") % 10 == 0
+    decisions = spark.range(4000).select(
+        F.col("id").alias("host_id"), F.lit("tool").alias("product"), F.lit("64").alias("arch"), F.lit("v1.0.0").alias("target_version"),
+        F.when(installing, installs.INSTALL).otherwise(installs.KEEP).alias("action"), F.lit("ok").alias("platform_outcome"), F.lit(True).alias("_known"),
+        F.lit(True).alias("unit_installed"), F.lit(True).alias("service_running"))
+    path = "/mirror/tool/releases/download/v1.0.0/tool-linux-64.zip"
+    status = spark.createDataFrame([(path, path.removeprefix("/mirror/"), "ok", "ok", True)],
+                                   "path string, asset string, checksum_outcome string, expand_outcome string, usable boolean")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        run = fleet.fleet_install_run(decisions, status)
+        rows = run.select("host_id", "archive_path", "outcome", "restart", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 4000
+    for r in rows:
+        expected = (path, "installed", True) if r.host_id % 10 == 0 else (None, "up_to_date", False)
+        assert (r.archive_path, r.outcome, r.restart) == expected
+    tasks = [r.task for r in rows if r.outcome == "up_to_date"]
+    assert max(tasks.count(t) for t in set(tasks)) < len(tasks) / 2
