@@ -1 +1 @@
-"""Result tables: plain Parquet writes and idempotent keyed snapshots."""
+"""Result tables: plain Parquet writes and tables of the newest row per key."""
