@@ -3,15 +3,20 @@
 A string in a sensitive context is compressed together with what stands before
 it and with a dictionary of usual code and identifiers.  What it adds to the
 compressed size is its novelty.  Names, paths and repeated values add little; a
-random key adds almost all of its information, and is reported.
+random key adds almost as much as random characters in its place, and is
+reported.  Strings that adjoin one another, such as the lines of a private key,
+share its context.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
+from random import Random
+from string import ascii_letters, ascii_lowercase, digits, hexdigits
 
 import pandas as pd
 import zstandard
@@ -22,8 +27,8 @@ from pyspark.sql import types as T
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ["assign", "access", "hex", "novel"]
 MIN_LENGTH = 16
-#: Compressed bytes that a string adds for each of its characters, from which it counts as random.
-#: Random keys of 16 to 64 characters add 0.9 to 1; identifiers of usual parts add less than 0.75.
+#: A string counts as random if it adds at least this share of what random characters of its alphabet add.
+#: Those add about a byte each in a short string, and in a long one only the bits of the alphabet.
 MIN_NOVELTY = 0.85
 BEFORE = 160
 
@@ -36,6 +41,10 @@ _ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _SENSITIVE = ("passw", "secret", "token", "key", "auth", "credential", "bearer", "private", "signature", "session")
 #: How far after a word of sensitive context a string may begin.
 _REACH = 48
+#: What may stand between adjoining strings: anything but words, also written line breaks.
+_GAP = re.compile(r"(?:\\[nr]|[\W_]){0,%d}" % _REACH)
+#: The last line of a key of several lines, when it is too short for a candidate.
+_REST = re.compile(r"""(?:\\r|["' \t\r]){0,9}(?:\\n|\n)(?:\\[nr]|["'\s]){0,48}([A-Za-z0-9+/][A-Za-z0-9+/=]{0,%d})(?=["'\\]|[ \t\r]*$)""" % (MIN_LENGTH - 2), re.MULTILINE)
 _CONTEXT = re.compile("|".join(_SENSITIVE), re.IGNORECASE | re.ASCII)
 
 #: Usual code around settings and credentials, and parts of identifiers.
@@ -50,6 +59,24 @@ environment variable configuration development production test staging service a
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0000000000000000 xxxxxxxxxxxxxxxx
 """.encode()
 
+#: Letters that are no hex digits.
+_BEYOND_HEX = set(ascii_letters) - set(hexdigits)
+#: Random characters of an alphabet stand for longer strings too: the cost of each hardly changes from here.
+_NOISE = 4096
+
+
+@cache
+def _noise(alphabet: str) -> str:
+    return "".join(Random(0).choices(alphabet, k=_NOISE))
+
+
+def _alphabet(text: str) -> str:
+    """All characters of the kinds that occur in ``text``."""
+    held = set(text)
+    letters = "abcdef" if held.isdisjoint(_BEYOND_HEX) else ascii_lowercase
+    kinds = [letters, letters.upper(), digits]
+    return "".join([*(k for k in kinds if not held.isdisjoint(k)), *sorted(held.intersection("+/_=-"))])
+
 
 class SecretFinder:
     """Spans ``(kind, begin, stop)`` of one text, in characters, stop exclusive."""
@@ -65,8 +92,11 @@ class SecretFinder:
 
     def is_random(self, text: str, m: re.Match) -> bool:
         """Words without digits are names; any other string is weighed."""
-        return (any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-                and self.novelty(text[max(0, m.start() - BEFORE):m.start()], m[0]) >= MIN_NOVELTY)
+        if not (any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])):
+            return False
+        before = text[max(0, m.start() - BEFORE):m.start()]
+        found = self.novelty(before, m[0])
+        return found >= MIN_NOVELTY or found >= MIN_NOVELTY * self.novelty(before, _noise(_alphabet(m[0]))[:len(m[0])])
 
     def find(self, text: str) -> list[tuple[str, int, int]]:
         lower = text.lower()
@@ -81,15 +111,23 @@ class SecretFinder:
         ordered = sorted(s[1:] for s in spans)
         begins, stops = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
         # Contexts and candidates are walked in step, so time grows with the length of the text.
-        at, m = 0, _CANDIDATE.search(text)
+        # An adjoining candidate that explains itself but holds a context is left to that one.
+        at, left, m = 0, -1, _CANDIDATE.search(text)
         for context in _CONTEXT.finditer(text):
             at = max(at, context.end())
-            while m and m.start() <= context.end() + _REACH:
+            while m and (m.start() <= context.end() + _REACH or m.start() != left and _GAP.fullmatch(text, at, m.start())):
                 if m.start() >= at:
+                    before = bisect_right(begins, m.start())
+                    adjoins = m.start() > context.end() + _REACH
+                    if not (before and stops[before - 1] >= m.end()):
+                        if self.is_random(text, m):
+                            spans.append(("novel", *m.span()))
+                            if adjoins and (rest := _REST.match(text, m.end())):
+                                spans.append(("novel", *rest.span(1)))
+                        elif adjoins and _CONTEXT.search(text, m.start(), m.end()):
+                            left = m.start()
+                            break
                     at = m.end()
-                    before = bisect_left(begins, at)
-                    if not (before and stops[before - 1] > m.start()) and self.is_random(text, m):
-                        spans.append(("novel", *m.span()))
                 m = _CANDIDATE.search(text, at)
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
