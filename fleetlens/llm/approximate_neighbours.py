@@ -4,6 +4,7 @@ A pseudo-rotation (three rounds of random signs and a fast Hadamard transform)
 turns a unit vector; its cell is the signed axis nearest to it.  Each table has
 a rotation of its own.  A query probes its nearest cells in every table, not
 only the first, and all vectors found there are ranked by exact inner product.
+If they are too few, it goes on to the next nearest cells.
 """
 
 from __future__ import annotations
@@ -40,6 +41,18 @@ def rotated(x: np.ndarray, table: int) -> np.ndarray:
     return np.concatenate([turned, -turned], axis=1)
 
 
+def nearest_cells(query: np.ndarray, cells: list[np.ndarray], least: int) -> np.ndarray:
+    """Marks of the vectors in a query's nearest cells of all tables, read in step
+    until they hold at least ``least`` vectors."""
+    turn = np.full(len(cells[0]), np.iinfo(np.int64).max)
+    for table, cell in enumerate(cells):
+        near = rotated(query[None], table)[0]
+        place = np.empty(len(near), np.int64)
+        place[np.argsort(-near, kind="stable")] = np.arange(len(near))
+        turn = np.minimum(turn, place[cell])
+    return turn <= np.partition(turn, least - 1)[least - 1]
+
+
 def cross_polytope_search(k: int, tables: int, probes: float):
     def search(ids: np.ndarray, x: np.ndarray, asking: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         unit = x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -56,7 +69,12 @@ def cross_polytope_search(k: int, tables: int, probes: float):
             candidate = np.zeros(len(x), bool)
             for cell, hit in zip(cells, probed, strict=True):
                 candidate |= hit[q][cell]
-            at = np.flatnonzero(candidate & (ids != asking[q]))
+            other = ids != asking[q]
+            least = min(k, np.count_nonzero(other))
+            if np.count_nonzero(candidate & other) < least:
+                # The query's own rows may be among the nearest.
+                candidate |= nearest_cells(query, cells, least + len(x) - np.count_nonzero(other))
+            at = np.flatnonzero(candidate & other)
             rough = x[at] @ query
             if len(at) > k:
                 near = rough >= np.partition(rough, len(at) - k)[len(at) - k] - 1e-9 * (1 + np.abs(rough).max())
@@ -75,7 +93,8 @@ def approximate_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id",
     ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``.
 
     ``is_query`` is a condition on ``id``.  More tables or probes find more of the
-    true neighbours and compare more vectors.  A query is not its own neighbour
+    true neighbours and compare more vectors; each query gets ``k`` rows, or all
+    other vectors if they are fewer.  A query is not its own neighbour
     and ties go to the smaller id.  Vectors that are null or zero, hold null or
     non-finite components or have fewer dimensions than the others take no part."""
     own = usable(vectors, id_col, vector_col).filter(F.exists("v", lambda x: x != 0))

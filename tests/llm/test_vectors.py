@@ -52,12 +52,22 @@ def test_approximate_neighbours(spark):
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.1, 0.2])], "vec_id long, embedding array<float>")
     for search in (exact_top_k.exact_neighbours, approximate_neighbours.approximate_neighbours):
-        got = search(rows, F.col("id") == 0, **({} if search is exact_top_k.exact_neighbours else {"probes": 1.0}))
+        got = search(rows, F.col("id") == 0)
         assert [(r.rank, r.vec_id) for r in got.orderBy("rank").collect()] == [(1, 1), (2, 2)]
         assert search(rows.limit(0), F.col("id") == 0).isEmpty()
         assert search(rows.limit(1), F.col("id") == 0).isEmpty()
 
 
+def test_every_query_gets_all_its_rows(spark):
+    rng = np.random.default_rng(6)
+    few = rng.normal(size=(15, 64))
+    many = np.vstack([np.tile(-few[0], (300, 1)), few])  # opposite to one query, far from the others
+    for x in (few, many):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = approximate_neighbours.approximate_neighbours(rows, F.col("id") >= len(x) - 15).groupBy("query_id").agg(F.countDistinct("vec_id").alias("n")).collect()
+        assert [r.n for r in got] == [min(20, len(x) - 1)] * 15
+
+
 def test_hadamard_keeps_lengths():
     x = np.random.default_rng(1).normal(size=(5, 32))
     assert np.allclose(np.linalg.norm(approximate_neighbours.hadamard(x), axis=1), np.linalg.norm(x, axis=1))
