@@ -95,8 +95,9 @@ def approximate_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id",
     ``is_query`` is a condition on ``id``.  More tables or probes find more of the
     true neighbours and compare more vectors; each query gets ``k`` rows, or all
     other vectors if they are fewer.  A query is not its own neighbour
-    and ties go to the smaller id.  Vectors that are null or zero, hold null or
-    non-finite components or have fewer dimensions than the others take no part."""
+    and ties go to the smaller id.  Vectors that are null or zero or
+    hold null or non-finite components take no part; shorter ones count as filled
+    up with zeros."""
     own = usable(vectors, id_col, vector_col).filter(F.exists("v", lambda x: x != 0))
     return search_in_blocks(own, is_query, cross_polytope_search(k, tables, probes), k, "double")
 

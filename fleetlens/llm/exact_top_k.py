@@ -100,9 +100,9 @@ def exact_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vecto
     ``vec_id`` and ``score``.
 
     ``is_query`` is a condition on ``id``.  A query is not its own neighbour, ties go
-    to the smaller id, and fewer vectors give fewer rows.  Vectors that are null,
-    hold null or non-finite components or have fewer dimensions than the others
-    take no part.  Rows with equal ids are candidates one by one."""
+    to the smaller id, and fewer vectors give fewer rows.  Vectors that are null or
+    hold null or non-finite components take no part; shorter ones count as filled
+    up with zeros.  Rows with equal ids are candidates one by one."""
     whole = usable(vectors, id_col, vector_col).withColumn("v", F.transform("v", lambda x: F.floor(x * LEVELS).cast("double")))
     return search_in_blocks(whole, is_query, sorted_list_search(k), k, "long")
 

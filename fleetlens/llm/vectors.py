@@ -18,17 +18,21 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.nda
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id`` and ``v`` (array of doubles) of the vectors that take part: not
-    null, without null or non-finite components, and as long as the longest."""
+    null and without null or non-finite components."""
     v = F.col(vector_col).cast("array<double>")
     finite = F.forall(v, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    kept = vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("v")).filter(F.col("id").isNotNull() & F.col("v").isNotNull() & (F.size("v") > 0) & finite)
-    longest = kept.agg(F.max(F.size("v"))).first()[0] or 0
-    return kept.filter(F.size("v") == longest)
+    return vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("v")).filter(F.col("id").isNotNull() & F.col("v").isNotNull() & finite)
 
 
-def matrix(rows: pa.Table) -> np.ndarray:
-    column = rows["v"].combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def matrices(*tables: pa.Table) -> list[np.ndarray]:
+    """The vectors of each table, all filled up with zeros to the longest one."""
+    columns = [t["v"].combine_chunks() for t in tables]
+    lengths = [c.value_lengths().to_numpy() for c in columns]
+    width = max(1, *(int(n.max()) for n in lengths))
+    out = [np.zeros((len(c), width)) for c in columns]
+    for x, column, n in zip(out, columns, lengths, strict=True):
+        x[np.arange(width) < n[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return out
 
 
 def search_in_blocks(vectors: DataFrame, is_query: Column, search: Search, k: int, kind: str) -> DataFrame:
@@ -51,7 +55,8 @@ def search_in_blocks(vectors: DataFrame, is_query: Column, search: Search, k: in
         else:
             ids, asking = own["id"].to_numpy(), asked["id"].to_numpy()
             by_id = np.argsort(ids, kind="stable")
-            query, vec, score = search(ids[by_id], matrix(own)[by_id], asking, matrix(asked))
+            x, queries = matrices(own, asked)
+            query, vec, score = search(ids[by_id], x[by_id], asking, queries)
             query, vec = asking[query], ids[by_id][vec]
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(vec, pa.int64()), "score": pa.array(score, pa.float64())})
 

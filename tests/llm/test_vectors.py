@@ -13,7 +13,8 @@ def table(spark, n=700, copies=150):
     x[:copies] = x[0]  # a large group of equal vectors
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     rows = [(i, v.tolist(), "clash") for i, v in enumerate(x)]
-    odd = [(n, None, "a"), (n + 1, [float("nan")] * 24, "b"), (n + 2, [None] * 24, "c"), (n + 3, [float("inf")] * 24, "d"), (n + 4, [1.0], "e"), (None, x[1].tolist(), "f")]
+    odd = [(n + 4, None, "a"), (n + 1, [float("nan")] * 24, "b"), (n + 2, [None] * 24, "c"), (n + 3, [float("inf")] * 24, "d"), (n, [1.0], "e"), (None, x[1].tolist(), "f")]
+    x = np.vstack([x, np.eye(1, 24)])  # the short one, filled up
     return x, spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string")
 
 
@@ -58,6 +59,13 @@ def test_few_or_no_vectors(spark):
         assert search(rows.limit(1), F.col("id") == 0).isEmpty()
 
 
+def test_one_longer_vector_removes_no_other(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, [0.5, 0.25, 9.0]), (3, [0.25])], "vec_id long, embedding array<double>")
+    for search, unit in ((exact_top_k.exact_neighbours, 256 * 256), (approximate_neighbours.approximate_neighbours, 1)):
+        got = search(rows, F.col("id") == 0).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in got] == [(1, 0.75 * unit), (2, 0.625 * unit), (3, 0.25 * unit)]
+
+
 def test_every_query_gets_all_its_rows(spark):
     rng = np.random.default_rng(6)
     few = rng.normal(size=(15, 64))
