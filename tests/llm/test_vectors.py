@@ -66,6 +66,18 @@ def test_one_longer_vector_removes_no_other(spark):
         assert [(r.vec_id, r.score) for r in got] == [(1, 0.75 * unit), (2, 0.625 * unit), (3, 0.25 * unit)]
 
 
+def test_queries_with_equal_ids_are_ranked_one_by_one(spark):
+    x = np.random.default_rng(8).normal(size=(40, 8))
+    rows = spark.createDataFrame([(max(i, 1), v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for search, k in ((exact_top_k.exact_neighbours, 5), (approximate_neighbours.approximate_neighbours, 20)):
+        got = search(rows, F.col("id") == 1).collect()
+        assert sorted(r.rank for r in got) == sorted([*range(1, k + 1)] * 2)
+    whole = np.floor(x * 256)
+    best = [np.argsort(-(whole[2:] @ whole[i]))[:5] + 2 for i in (0, 1)]
+    got = exact_top_k.exact_neighbours(rows, F.col("id") == 1).collect()
+    assert sorted(r.vec_id for r in got) == sorted(np.concatenate(best).tolist())
+
+
 def test_every_query_gets_all_its_rows(spark):
     rng = np.random.default_rng(6)
     few = rng.normal(size=(15, 64))
