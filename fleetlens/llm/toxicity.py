@@ -15,14 +15,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.words import split_words
+from fleetlens.session import run_folder
 
 #: Labelled texts used for training, at most; which ones, a hash of the id decides.
-SAMPLE = 6_000
+SAMPLE = 12_000
 THRESHOLD = 0.3
 #: Words that only name a group, by kind.  A swap takes the next one of its line.
 IDENTITY_TERMS = [
@@ -92,6 +94,31 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 "swapped": pa.array([None if s is None else _distinct([s.encode()])[0].view(np.int64) for s in swapped], pa.list_(pa.int64()))})
 
 
+def _chosen_features(rows: DataFrame, count: int, share: float) -> np.ndarray:
+    """Sorted features that are frequent enough and differ between the classes."""
+    n, expected = F.col("n"), F.col("n") * share
+    chi = (F.col("positive") - expected) ** 2 / (expected * (1 - share)) / F.greatest(1 - n / count, F.lit(1e-9))
+    counted = rows.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("positive"))
+    chosen = counted.filter((n >= MIN_TEXTS) & (chi >= MIN_CHI)).select("feature").toArrow()
+    return np.sort(chosen["feature"].to_numpy().view(np.uint64))
+
+
+def _keep_features(names: np.ndarray):
+    """Leave only the features ``names`` in the rows of a sample."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(names.view(np.int64))
+        for batch in batches:
+            kept = [batch.column("toxic")]
+            for lists in (batch.column("features"), batch.column("swapped")):
+                own = pc.is_in(lists.flatten(), value_set=known)
+                lengths = lists.value_lengths().fill_null(0).to_numpy()
+                before = np.append(0, np.cumsum(own.to_numpy(zero_copy_only=False)))
+                offsets = before[np.append(0, np.cumsum(lengths))]
+                kept.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), lists.flatten().filter(own), mask=lists.is_null()))
+            yield pa.record_batch(kept, names=["toxic", "features", "swapped"])
+    return run
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit the model on at most ``sample`` labelled documents.
 
@@ -100,18 +127,18 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     toxic labels, or 0 without labels."""
     chosen = (labels.filter("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-            .mapInArrow(_sample_features, "toxic int, features array<long>, swapped array<long>").toArrow())
-    y = rows["toxic"].to_numpy().astype(np.float64)
-    share = y.mean() if len(y) else 0.0
+    path = run_folder(spark := docs.sparkSession, "toxicity_sample")
+    (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+     .mapInArrow(_sample_features, "toxic int, features array<long>, swapped array<long>").write.parquet(path))
+    sample_rows = spark.read.parquet(path)
+    count, positive = sample_rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = positive / count if count else 0.0
     if not 0 < share < 1:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 40.0 if share else -40.0)
+    names = _chosen_features(sample_rows, count, share)
+    rows = sample_rows.mapInArrow(_keep_features(names), sample_rows.schema).toArrow()
+    y = rows["toxic"].to_numpy().astype(np.float64)
     texts, flat = _flat(rows["features"])
-    names, inverse, n = np.unique(flat, return_inverse=True, return_counts=True)
-    toxic = np.bincount(inverse, weights=y[texts])
-    expected = n * share
-    chi = (toxic - expected) ** 2 / (expected * (1 - share)) / np.maximum(1 - n / len(y), 1e-9)
-    names = names[(n >= MIN_TEXTS) & (chi >= MIN_CHI)]
     a = _Rows(texts, flat, names, len(y))
     changed = np.flatnonzero(~rows["swapped"].combine_chunks().is_null().to_numpy(zero_copy_only=False))
     swaps, swapped = _flat(rows["swapped"])
