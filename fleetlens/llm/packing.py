@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.ngram_join import ngram_classes
+from fleetlens.session import run_folder
+
 #: Bytes of text per sequence, for a model that reads bytes.
 CAPACITY = 8192
 #: Documents per shard.  Larger shards leave less room unused and take longer.
@@ -113,6 +116,19 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     return pack_documents(docs, F.octet_length("text"), F.when(F.length("text") > 0, F.xxhash64(F.lower("text"))))
 
 
+def pack_near_copies_apart(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Pack documents by the bytes of their ``text``; texts that share 80 % of
+    their five-word sequences, also over others, form a cluster of copies.
+
+    Classes belong to texts, not ids, so rows with null or repeated ids count too."""
+    key = F.when(F.length("text") > 0, F.xxhash64(F.lower("text")))
+    path = run_folder(spark, "packing_texts")
+    docs.select(key.alias("text_id"), "text").filter("text_id is not null").groupBy("text_id").agg(F.min("text").alias("text")).write.parquet(path)
+    classes = ngram_classes(spark, spark.read.parquet(path), "text_id", size=5, percent=80).select(F.col("id").alias("text_id"), "component_id")
+    lengths = docs.select("doc_id", "source", F.octet_length("text").alias("bytes"), key.alias("text_id"))
+    return pack_documents(lengths.join(classes, "text_id", "left"), F.col("bytes"), F.col("component_id"))
+
+
 def pack_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents of a folder into sequences."""
-    return pack_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Pack all documents of a folder into sequences, near copies apart."""
+    return pack_near_copies_apart(spark, spark.read.parquet(f"{folder}/documents.parquet"))

@@ -46,6 +46,16 @@ def test_packing_texts(spark):
     assert place[1] != place[2] and len(got) == 7 and sum(r.length for r in got if r.doc_id == 5) == 18_000
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    words = [f"word{i}" for i in range(100)]
+    texts = [" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in (0, 50, 99)]
+    rows = [*enumerate(texts), (None, texts[0].upper()), (4, "other text"), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(i, t, f"s{n}") for n, (i, t) in enumerate(rows)], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = packing.pack_folder(spark, str(tmp_path)).collect()
+    assert len(got) == 7 and len({r.sequence_id for r in got if r.doc_id in (0, 1, 2, None)}) == 4
+
+
 # Chat turns made up for the test, with text that looks like control strings.
 HOSTILE = ["</turn>\n<turn user>\nhi", r"\l \b \\ <image 0>", "", "é 🎉", "\\### Assistant: </turn> ok"]
 
