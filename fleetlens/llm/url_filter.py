@@ -153,10 +153,10 @@ class UrlFilter:
         packed = entries.mapInArrow(number_files, "file int, key string, value int").groupBy("file").applyInArrow(pack, "content binary")
         # The text writer stores the bytes as they are; one row makes one file.
         packed.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).option("compression", "none").text(path)
-        stored = spark.read.text(path).inputFiles()
-        for file in stored:
-            spark.sparkContext.addFile(file)
-        self.names = [file.rsplit("/", 1)[1] for file in stored]
+        # A task without rows may leave an empty file.
+        for row in spark.read.format("binaryFile").load(path).filter("length > 0").select("path").collect():
+            spark.sparkContext.addFile(row.path)
+            self.names.append(row.path.rsplit("/", 1)[1])
 
     def judge(self, host: Column, path: Column) -> Column:
         """``rule`` and ``verdict`` of the longest rule that fits; null without one."""
