@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import archives
-from fleetlens.operators import artifacts, installs, platforms, releases
+from fleetlens.operators import artifacts, installs, platforms, releases, rollouts
 from fleetlens.plans import fleet
 from fleetlens.plans.release_tables import ReleaseTables
 from fleetlens.session import run_folder
@@ -115,6 +115,31 @@ def approx_version_reach(spark: SparkSession, folder: str) -> DataFrame:
     return installs.approx_version_reach(tables.install_reports(spark, folder))
 
 
+# -- rollouts over time --------------------------------------------------------
+
+def release_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    history = write_table(releases.release_history(_captures(spark, folder)), run_folder(spark, "release_history"))
+    lags = write_table(rollouts.uptake_lags(tables.install_reports(spark, folder), history), run_folder(spark, "uptake_lags"))
+    return rollouts.release_uptake(history, lags)
+
+
+def fleet_action_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return rollouts.fleet_action_trend(tables.install_reports(spark, folder), _captures(spark, folder))
+
+
+def report_time_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return rollouts.report_time_decisions(tables.install_reports(spark, folder), _releases(spark, folder))
+
+
+def version_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
+    return rollouts.version_rollbacks(tables.install_reports(spark, folder))
+
+
+def blocked_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return rollouts.blocked_updates(tables.host_reports(spark, folder), tables.install_reports(spark, folder), _releases(spark, folder),
+                                    lambda rows, name: write_table(rows, run_folder(spark, name)))
+
+
 # -- platforms --------------------------------------------------------------
 
 def classify_platforms(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,11 +76,10 @@ def _has_pin(pin):
     return pin.isNotNull() & (pin != "")
 
 
-def decide_actions(installs: DataFrame, latest: DataFrame) -> DataFrame:
-    """The installer's decision per current install state; keeps the state's
-    other columns so later steps (platform checks, service restarts) can use
-    them."""
-    df = _decision_columns(with_latest(installs, latest))
+def decide(installs: DataFrame) -> DataFrame:
+    """The installer's decision for install states that carry the release to compare with as
+    ``latest_version`` (null if there is none); keeps the state's other columns."""
+    df = _decision_columns(installs)
     pin = F.col("pinned_version")
     action = (F.when(_has_pin(pin), F.lit(PINNED))
               .when(F.col("latest_version").isNull(), F.lit(NO_RELEASE))
@@ -96,6 +95,13 @@ def decide_actions(installs: DataFrame, latest: DataFrame) -> DataFrame:
             .drop("_current_key", "_latest_key", "_bad_version"))
 
 
+def decide_actions(installs: DataFrame, latest: DataFrame) -> DataFrame:
+    """The installer's decision per current install state; keeps the state's
+    other columns so later steps (platform checks, service restarts) can use
+    them."""
+    return decide(with_latest(installs, latest))
+
+
 AUDIT_COLUMNS = ["host_id", "product", "current_version", "target_version", "action"]
 
 
