@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import archives
-from fleetlens.operators import artifacts, installs, platforms, releases, rollouts
+from fleetlens.operators import artifacts, installs, platforms, release_changes, releases, rollouts
 from fleetlens.plans import fleet
 from fleetlens.plans.release_tables import ReleaseTables
 from fleetlens.session import run_folder
@@ -224,13 +224,33 @@ def archive_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return artifacts.archive_member_conflicts(artifacts.expand_archives(tables.artifact_files(spark, folder)))
 
 
+def _expanded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(verification of all files, expansion of the verified archives), both stored."""
+    verification = _verification(spark, folder)
+    return verification, write_table(artifacts.verified_members(tables.artifact_files(spark, folder), verification), run_folder(spark, "verified_members"))
+
+
+def release_member_diff(spark: SparkSession, folder: str) -> DataFrame:
+    _, expanded = _expanded(spark, folder)
+    return release_changes.release_member_diff(expanded, _steps(expanded))
+
+
+def release_delta_savings(spark: SparkSession, folder: str, run: int = 64) -> DataFrame:
+    """Archives that could not be expanded take no part, so only expandable ones are opened again."""
+    _, expanded = _expanded(spark, folder)
+    usable = artifacts.verified_files(tables.artifact_files(spark, folder), expanded.select("path", "outcome"))
+    return release_changes.release_delta_savings(usable, _steps(expanded), run)
+
+
+def _steps(expanded: DataFrame) -> DataFrame:
+    return release_changes.release_steps(expanded.filter(F.col("outcome") == archives.OK).select("path"))
+
+
 # -- fleet plans -------------------------------------------------------------
 
 def _archive_status(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(status per file, expansion of the verified archives), both stored."""
-    verification = _verification(spark, folder)
-    expanded = write_table(artifacts.verified_members(tables.artifact_files(spark, folder), verification),
-                           run_folder(spark, "verified_members"))
+    """(status per file, expansion of the verified archives)."""
+    verification, expanded = _expanded(spark, folder)
     return fleet.archive_status(verification, expanded), expanded
 
 

@@ -43,8 +43,14 @@ def response_body(raw: Column) -> Column:
 def top_level_string(body: Column, key: str) -> Column:
     """A top-level JSON field of the body; null if the body is not exactly one
     JSON object or the key is absent or null.  Nested keys of the same name do
-    not count.  Inside brackets, anything before or behind the object makes the
-    text malformed or a longer list."""
+    not count.
+
+    The parser stops at the end of a list, whatever follows.  So the body is put into a list before
+    a closing object that holds the body's hash.  Only if exactly these two are read was the whole body one object."""
     strict = {"allowSingleQuotes": "false", "allowUnescapedControlChars": "true"}
-    objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{key}:string>>", strict)
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0))[key])
+    hashed = F.xxhash64(body).cast("string")
+    closed = F.concat(F.lit("["), body, F.lit(',{"_end":"'), hashed, F.lit('"}]'))
+    objects = F.from_json(closed, f"array<struct<{key}:string,_end:string>>", strict)
+    # As the only entry of an array the result is parsed once, however often it is looked at.
+    whole = F.filter(F.array(objects), lambda o: (F.size(o) == 2) & (F.get(o, F.lit(1))["_end"] == hashed))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))[key]

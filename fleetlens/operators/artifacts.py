@@ -7,7 +7,7 @@ shuffles here only ever move paths and short hex strings, never file bytes.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions import archives, digests, paths
 
 OK, MISMATCH, UNVERIFIABLE, NO_DIGEST = "ok", "mismatch", "unverifiable", "no_digest"
+# Paths whose hashes every task gets at a time: about 100 MB.
+VERIFIED_AT_ONCE = 4_000_000
 ORPHAN_DIGEST, NOTHING_TO_INSTALL = "orphan_digest", "nothing_to_install"
 
 
@@ -140,13 +142,24 @@ def expansion_outcomes(expanded: DataFrame) -> DataFrame:
     return expanded.groupBy("path").agg(F.any_value("outcome").alias("expand_outcome"))
 
 
+def verified_files(files: DataFrame, verification: DataFrame, at_once: int = VERIFIED_AT_ONCE) -> DataFrame:
+    """The files that ``verification`` (of ``verify_checksums``) marks 'ok', picked where they are read.
+
+    Tasks get the verified paths as 8-byte hashes, so no content is shuffled.  Of more than about
+    ``at_once`` paths they get a share at a time, and the files are read once per share."""
+    ok = verification.filter(F.col("outcome") == OK).select(F.xxhash64("path").alias("_key")).distinct()
+    shares = max(1, -(-ok.count() // at_once))
+    keyed = files.withColumn("_key", F.xxhash64("path"))
+    picked = [keyed.join(F.broadcast(ok.filter(F.pmod("_key", F.lit(shares)) == i)), "_key", "left_semi") for i in range(shares)]
+    return reduce(DataFrame.union, picked).drop("_key")
+
+
 def verified_members(files: DataFrame, verification: DataFrame, limit: int = archives.DEFAULT_LIMIT) -> DataFrame:
-    """Expansion of exactly the archives that ``verification`` (of
-    ``verify_checksums``) marks 'ok'.
+    """Expansion of exactly the archives that ``verification`` marks 'ok'; no other one is opened.
 
-    Archives are expanded where they are read, and only the small member rows
-    are joined, so file content never enters a shuffle."""
-    return expand_archives(files, limit).join(verification.filter(F.col("outcome") == OK).select("path"), "path", "left_semi")
+    The small member rows are joined with the paths themselves too, in case two paths have one hash."""
+    ok = verification.filter(F.col("outcome") == OK).select("path")
+    return expand_archives(verified_files(files, verification), limit).join(ok, "path", "left_semi")
 
 
 def archive_completeness(expanded: DataFrame) -> DataFrame:
