@@ -135,6 +135,10 @@ def version_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
     return rollouts.version_rollbacks(tables.install_reports(spark, folder))
 
 
+def release_service_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return rollouts.release_service_impact(tables.install_reports(spark, folder))
+
+
 def blocked_updates(spark: SparkSession, folder: str) -> DataFrame:
     return rollouts.blocked_updates(tables.host_reports(spark, folder), tables.install_reports(spark, folder), _releases(spark, folder),
                                     lambda rows, name: write_table(rows, run_folder(spark, name)))
@@ -216,6 +220,10 @@ def mirror_folder_audit(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(artifacts.folder_audit(listing), run_folder(spark, "folder_audit"))
 
 
+def mirror_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return artifacts.repair_plan(mirror_folder_audit(spark, folder))
+
+
 def local_archive_install(spark: SparkSession, folder: str) -> DataFrame:
     return artifacts.local_archive_install(artifacts.expand_archives(tables.artifact_files(spark, folder)))
 

@@ -17,7 +17,7 @@ from fleetlens.functions import archives, digests, paths
 OK, MISMATCH, UNVERIFIABLE, NO_DIGEST = "ok", "mismatch", "unverifiable", "no_digest"
 # Paths whose hashes every task gets at a time: about 100 MB.
 VERIFIED_AT_ONCE = 4_000_000
-ORPHAN_DIGEST, NOTHING_TO_INSTALL = "orphan_digest", "nothing_to_install"
+ORPHAN_DIGEST, NOTHING_TO_INSTALL, MISSING = "orphan_digest", "nothing_to_install", "missing"
 
 
 def sha256_hex(content) -> F.Column:
@@ -120,6 +120,25 @@ def folder_audit(listing: DataFrame) -> DataFrame:
     return listing.drop("body").join(archive.unionByName(digest), "path", "left")
 
 
+def repair_plan(audit: DataFrame) -> DataFrame:
+    """Every archive of a folder audit that is damaged, unverifiable or lost, with the number of verified
+    copies of the same asset and one that can replace it.
+
+    ``digest_only`` says that the archive equals a verified copy, so only its digest has to be replaced.
+    Copies are counted per asset before they are joined, so an asset on very many sites stays one row."""
+    lost = (audit.filter((F.col("outcome") == ORPHAN_DIGEST) & F.col("path").endswith(f".zip{digests.DIGEST_SUFFIX}"))
+            .select(digests.archive_path(F.col("path")).alias("path"), F.lit(None).cast("string").alias("sha256"), F.lit(MISSING).alias("outcome")))
+    listed = audit.filter(F.col("kind") == "archive").select("path", "sha256", "outcome")
+    broken = (listed.filter(F.col("outcome") != OK).union(lost)
+              .select("path", paths.asset_of(F.col("path")).alias("asset"), F.col("outcome").alias("problem"), "sha256").filter("asset is not null"))
+    good = listed.filter(F.col("outcome") == OK).select(paths.asset_of(F.col("path")).alias("asset"), "sha256", "path")
+    equal = good.groupBy("asset", "sha256").agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("equal_source"))
+    copies = equal.groupBy("asset").agg(F.sum("n").alias("copies"), F.min("equal_source").alias("any_source"))
+    return (broken.join(copies, "asset", "left").join(equal.drop("n"), ["asset", "sha256"], "left")
+            .select("path", "asset", "problem", F.coalesce("copies", F.lit(0)).alias("copies"), F.col("equal_source").isNotNull().alias("digest_only"),
+                    F.coalesce("equal_source", "any_source").alias("source")))
+
+
 def expand_archives(files: DataFrame, limit: int = archives.DEFAULT_LIMIT) -> DataFrame:
     """One row per file member of each ZIP archive, or one 'corrupt' or
     'too_large' row for an archive that cannot be expanded in full.

@@ -135,6 +135,26 @@ def version_rollbacks(install_reports: DataFrame) -> DataFrame:
         .select(*keys, "f.report_id", F.col("f.reported_at").alias("fell_at"), F.col("f.prev_current_version").alias("from_version"), "lowest_version", "recovered_at"))
 
 
+# -- services after an update --------------------------------------------------------
+
+def release_service_impact(install_reports: DataFrame) -> DataFrame:
+    """How often a running service was found stopped after its host moved to each version, beside the
+    product's usual share: that between two reports of one version.
+
+    A report counts if its version is valid and it says whether the service ran."""
+    current = versions.banner_version(F.col("version_banner"))
+    reports = (install_reports.select(*installs.STATE_KEYS, *installs.REPORT_ORDER, current.alias("current_version"), "service_running")
+               .filter(versions.is_valid(F.col("current_version")) & F.col("service_running").isNotNull()).distinct())
+    steps = with_neighbour(reports, installs.STATE_KEYS, installs.REPORT_ORDER, ["current_version", "service_running"], span_of(F.col("reported_at"), SPAN_HOURS))
+    now, before = versions.version_key(F.col("current_version")), versions.version_key(F.col("prev_current_version"))
+    stopped = F.count_if(~F.col("service_running"))
+    counts = (steps.filter(F.col("prev_service_running") & (now >= before)).groupBy("product", (now > before).alias("update"), "current_version")
+              .agg(F.count(F.lit(1)).alias("updates"), stopped.alias("stopped")))
+    usual = counts.filter(~F.col("update")).groupBy("product").agg((F.sum("stopped") / F.sum("updates")).alias("usual_share"))
+    return (counts.filter("update").join(usual, "product", "left")
+            .select("product", "current_version", "updates", "stopped", (F.col("stopped") / F.col("updates")).alias("stopped_share"), "usual_share"))
+
+
 # -- blocked updates -----------------------------------------------------------------
 
 def _periods(rows: DataFrame, keys: list[str], at: str, tie: str, facts: list[str]) -> DataFrame:
@@ -241,3 +261,13 @@ SELECT host_id, product, min_by(report_id, (reported_at, report_id)) AS report_i
        min_by(current_version, (version, reported_at, report_id)) AS lowest_version,
        CASE WHEN count(next_at) = count(*) THEN max(next_at) END AS recovered_at
 FROM runs WHERE behind GROUP BY host_id, product, run"""
+
+RELEASE_SERVICE_IMPACT_SQL = f"""
+WITH banners AS (SELECT DISTINCT host_id, product, report_id, reported_at, service_running, {_BANNER} AS current_version FROM install_reports),
+parts AS (SELECT *, {releases.version_parts_sql('current_version', 'c_')} FROM banners),
+pairs AS (SELECT *, [c_maj, c_min, c_pat] AS v, lag([c_maj, c_min, c_pat]) OVER w AS u, lag(service_running) OVER w AS ran
+          FROM parts WHERE c_ok AND service_running IS NOT NULL WINDOW w AS (PARTITION BY host_id, product ORDER BY reported_at, report_id)),
+usual AS (SELECT product, count(*) FILTER (WHERE NOT service_running) / count(*) AS usual_share FROM pairs WHERE ran AND v = u GROUP BY 1)
+SELECT product, current_version, count(*) AS updates, count(*) FILTER (WHERE NOT service_running) AS stopped,
+       count(*) FILTER (WHERE NOT service_running) / count(*) AS stopped_share, any_value(usual_share) AS usual_share
+FROM pairs LEFT JOIN usual USING (product) WHERE ran AND v > u GROUP BY 1, 2"""

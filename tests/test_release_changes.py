@@ -114,3 +114,15 @@ def test_savings_of_whole_tables(spark, data_root, folder):
     changed = {(r["product"], r.arch, r.to_tag) for r in audits.release_member_diff(spark, os.path.join(data_root, folder)).collect()}
     assert rows and changed <= {(r["product"], r.arch, r.to_tag) for r in rows}
     assert all(0 <= r.reused_bytes <= r.total_bytes for r in rows)
+
+
+def test_repair_plan(spark):
+    digest = lambda content: f"SHA2-256= {hashlib.sha256(content).hexdigest()}\n".encode()
+    good, other, one, gone = (path("v1.0.0", site=s) for s in ("good", "other", "one", "gone"))
+    files = {good: b"right", f"{good}.dgst": digest(b"right"), other: b"rotten", f"{other}.dgst": digest(b"right"), one: b"right",
+             f"{gone}.dgst": digest(b"right"), path("v2.0.0"): b"", "/stray.zip": b"x", "/notes.txt.dgst": b"x"}
+    audit = artifacts.folder_audit(artifacts.folder_listing(files_of(spark, files)))
+    asset = "core/releases/download/v1.0.0/core-linux-64.zip"
+    assert {r.path: tuple(r)[1:] for r in artifacts.repair_plan(audit).collect()} == {
+        other: (asset, "mismatch", 1, False, good), one: (asset, "no_digest", 1, True, good), gone: (asset, "missing", 1, False, good),
+        path("v2.0.0"): (asset.replace("v1", "v2"), "no_digest", 0, False, None)}
