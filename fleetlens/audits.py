@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import archives
-from fleetlens.operators import artifacts, installs, platforms, release_changes, releases, rollouts
+from fleetlens.operators import artifacts, installs, large_archives, platforms, release_changes, releases, rollouts
 from fleetlens.plans import fleet
 from fleetlens.plans.release_tables import ReleaseTables
 from fleetlens.session import run_folder
 from fleetlens.sinks.current import CurrentTable
 from fleetlens.sinks.tables import write_table
-from fleetlens.sources import tables
+from fleetlens.sources import folders, tables
 from fleetlens.streaming import jobs
 
 # -- releases ---------------------------------------------------------------
@@ -220,6 +220,21 @@ def mirror_folder_audit(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(artifacts.folder_audit(listing), run_folder(spark, "folder_audit"))
 
 
+def audit_stored_folder(spark: SparkSession, root: str) -> DataFrame:
+    """``mirror_folder_audit`` of a real folder: every file below ``root``, hidden and empty ones too."""
+    listing = write_table(folders.list_folder(spark, root), run_folder(spark, "files"))
+    hashed = write_table(artifacts.with_kind(folders.hash_files(listing, root)), run_folder(spark, "folder_listing"))
+    return write_table(artifacts.folder_audit(hashed), run_folder(spark, "folder_audit"))
+
+
+def expand_stored_archives(spark: SparkSession, root: str, limit: int = archives.DEFAULT_LIMIT) -> DataFrame:
+    """``expand_archives`` of the archives below a real folder, each by several tasks if it is large."""
+    listing = folders.list_folder(spark, root).filter(F.col("path").endswith(".zip"))
+    contents = write_table(large_archives.read_contents(write_table(listing, run_folder(spark, "files")), root), run_folder(spark, "archive_contents"))
+    members = write_table(large_archives.read_members(contents, root, limit), run_folder(spark, "archive_members"))
+    return large_archives.expand_large_archives(contents, members, limit)
+
+
 def mirror_repair_plan(spark: SparkSession, folder: str) -> DataFrame:
     return artifacts.repair_plan(mirror_folder_audit(spark, folder))
 

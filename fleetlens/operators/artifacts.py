@@ -97,15 +97,19 @@ def digest_reconciliation(files: DataFrame, digest_files: DataFrame) -> DataFram
         F.coalesce(F.col("outcome"), F.lit(ORPHAN_DIGEST)).alias("outcome"))
 
 
+def with_kind(files: DataFrame) -> DataFrame:
+    """Add what kind of file a path names by its suffix, and whether it is hidden."""
+    path = F.col("path")
+    kind = F.when(path.endswith(".zip"), F.lit("archive")).when(path.endswith(digests.DIGEST_SUFFIX), F.lit("digest")).otherwise(F.lit("stray"))
+    return files.select("path", kind.alias("kind"), F.substring_index(path, "/", -1).rlike("^[._]").alias("hidden"), *(c for c in files.columns if c != "path"))
+
+
 def folder_listing(files: DataFrame) -> DataFrame:
     """Every file of whole folders with length, hash and kind by its suffix,
     and the text of digest files."""
-    path = F.col("path")
-    kind = F.when(path.endswith(".zip"), F.lit("archive")).when(path.endswith(digests.DIGEST_SUFFIX), F.lit("digest")).otherwise(F.lit("stray"))
-    return files.select(
-        "path", kind.alias("kind"), F.substring_index(path, "/", -1).rlike("^[._]").alias("hidden"),
-        F.octet_length("content").cast("bigint").alias("length"), sha256_hex(F.col("content")).alias("sha256"),
-        F.when(kind == "digest", F.col("content").cast("string")).alias("body"))
+    return with_kind(files.select(
+        "path", F.octet_length("content").cast("bigint").alias("length"), sha256_hex(F.col("content")).alias("sha256"),
+        F.when(F.col("path").endswith(digests.DIGEST_SUFFIX), F.col("content").cast("string")).alias("body")))
 
 
 def folder_audit(listing: DataFrame) -> DataFrame:
