@@ -17,8 +17,8 @@ class ReleaseTables:
         self.latest: CurrentTable = latest_table(spark, f"{root.rstrip('/')}/latest")
 
     def merge(self, captures: DataFrame) -> None:
-        """Add a batch of raw captures (rows of api_responses)."""
+        """Add a batch of raw captures (rows of api_responses).  Each capture is stored once."""
         parsed = releases.classify_captures(captures).select(*releases.RELEASE_COLUMNS).persist()
-        self.releases.merge(parsed)
+        self.releases.merge_new(parsed)
         self.latest.merge(releases.latest_releases(parsed))
         parsed.unpersist()

@@ -38,6 +38,12 @@ class CurrentTable:
         else:
             rows.write.mode("append").parquet(self.path)
 
+    def merge_new(self, batch: DataFrame) -> None:
+        """Merge only rows whose key is not stored yet, for rows that never change.  Of the stored ones only
+        the keys are read, and with ``month_of`` only those of the batch's months."""
+        months = [row[0] for row in batch.select(utc_month(F.col(self.month_of))).distinct().collect()] if self.month_of else None
+        self.merge(batch.join(self.read(months).select(*self.keys), self.keys, "left_anti"))
+
     def read(self, months: Sequence | None = None) -> DataFrame:
         """The newest row per key; of these ``months`` only, if given."""
         try:

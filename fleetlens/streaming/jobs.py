@@ -5,7 +5,8 @@ and keeps a result table current.  Each micro-batch is merged into tables that
 keep the newest row per key (``fleetlens.sinks.current``).  Spark's checkpoint
 says which files were handled; a micro-batch that runs again after a stop merges
 the same rows again, which changes nothing.  What has to be remembered lies in
-these tables, not in streaming state, so a row counts however late it lands.
+these tables, not in streaming state, so a row counts however late it lands; only
+``fetch_health`` keeps state, which is bounded.
 
 Each job returns the started ``StreamingQuery``; the matching ``read_*`` or
 ``*_table`` function gives the result table.
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions import digests
-from fleetlens.functions.times import utc_hour_start, utc_month
+from fleetlens.functions.times import utc_hour_start
 from fleetlens.operators import artifacts, installs, platforms, releases
 from fleetlens.sinks.current import CurrentTable
 from fleetlens.sources import tables
@@ -87,15 +88,17 @@ def release_extract(captures: DataFrame, root: str, trigger: Trigger = Trigger()
 
 # -- fetch health per hour -------------------------------------------------------
 
-ARRIVALS_SCHEMA = _schema(("response_id", T.LongType()), ("product", T.StringType()), ("fetched_at", T.TimestampType()),
-                          ("received_at", T.TimestampType()), ("outcome", T.StringType()))
+# A capture's deliveries land within this long of each other, and of newer captures.
+DELIVERED_WITHIN = "8 days"
+
 HEALTH_COLUMNS = ["product", "window_start", "ok", "http_error", "no_tag", "late"]
 HEALTH_SCHEMA = _schema(("product", T.StringType()), ("window_start", T.TimestampType()),
                         *((name, T.LongType()) for name in HEALTH_COLUMNS[2:]), *_DECIDED)
 
 
 def health_table(spark: SparkSession, root: str) -> CurrentTable:
-    return CurrentTable(spark, f"{_base(root)}/table", HEALTH_SCHEMA, ["product", "window_start"], _DECIDED_ORDER)
+    """What each micro-batch adds to the counts of each product and hour."""
+    return CurrentTable(spark, f"{_base(root)}/table", HEALTH_SCHEMA, ["product", "window_start", "epoch"], ["decided_at"])
 
 
 def hourly_health(arrivals: DataFrame) -> DataFrame:
@@ -108,29 +111,22 @@ def hourly_health(arrivals: DataFrame) -> DataFrame:
                  F.count_if(~on_time).alias("late")))
 
 
-def fetch_health(captures: DataFrame, root: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+def fetch_health(captures: DataFrame, root: str, trigger: Trigger = Trigger(), delivered_within: str = DELIVERED_WITHIN) -> StreamingQuery:
     """Keep the counts per product and fetch hour current.
 
-    Captures are stored by fetch month.  A micro-batch counts again only the hours
-    that it adds to, and reads only their months: an hour is closed as soon as
-    nothing more lands for it, and opens again for a capture that comes days late."""
-    spark = captures.sparkSession
-    arrivals = CurrentTable(spark, f"{_base(root)}/arrivals", ARRIVALS_SCHEMA, ["response_id"], ["fetched_at"], month_of="fetched_at")
-    counts = health_table(spark, root)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        batch = batch.select(*ARRIVALS_SCHEMA.fieldNames()).persist()
-        arrivals.merge(batch)
-        months = [row[0] for row in batch.select(utc_month(F.col("fetched_at"))).distinct().collect()]
-        touched = batch.select("product", utc_hour_start(F.col("fetched_at")).alias("window_start")).distinct()
-        counts.merge(_decided(hourly_health(arrivals.read(months)).join(touched, ["product", "window_start"], "left_semi"), epoch))
-        batch.unpersist()
-
-    return _start(releases.classify_captures(captures), merge, root, trigger)
+    The stream remembers the ids that arrived within ``delivered_within`` of the newest arrival, and
+    drops what arrived earlier: by then it can only be a repeated delivery.  So old hours leave the state, and
+    a capture that was fetched long ago still counts as late for its hour.  A micro-batch writes only what it
+    adds, under its own number, so one that runs again after a stop replaces itself."""
+    counts = health_table(captures.sparkSession, root)
+    arrivals = (releases.classify_captures(captures).select("response_id", "product", "fetched_at", "received_at", "outcome")
+                .withWatermark("received_at", delivered_within).dropDuplicates(["response_id", "received_at"]))
+    return _start(arrivals, lambda batch, epoch: counts.merge(_decided(hourly_health(batch), epoch)), root, trigger)
 
 
 def read_fetch_health(spark: SparkSession, root: str) -> DataFrame:
-    return health_table(spark, root).read().select(*HEALTH_COLUMNS)
+    return (health_table(spark, root).read().groupBy("product", "window_start")
+            .agg(*(F.sum(c).alias(c) for c in HEALTH_COLUMNS[2:])))
 
 
 # -- latest releases -------------------------------------------------------------

@@ -11,6 +11,7 @@ from fleetlens import audits
 from fleetlens.operators import installs, platforms, releases
 from fleetlens.sinks.current import CurrentTable
 from fleetlens.sources import tables
+from fleetlens.streaming import jobs
 
 from rows import spark_rows
 
@@ -75,6 +76,7 @@ def test_release_tables(spark, folder, scratch):
     for i in [2, 0, 1, 0]:
         rel.merge(parts[i])
     assert spark_rows(rel.releases.read()) == spark_rows(releases.extract_releases(captures))
+    assert spark.read.parquet(rel.releases.path).count() == rel.releases.read().count()  # a replay stores nothing again
     latest = releases.latest_releases(releases.classify_captures(captures))
     assert spark_rows(rel.latest.read()) == spark_rows(latest.select(*rel.latest.read().columns))
 
@@ -130,6 +132,33 @@ def test_streaming_fetch_health_counts_each_capture_once(spark, folder, scratch)
     assert total == captures.select("response_id").distinct().count()
 
 
+def test_fetch_health_forgets_old_arrivals_and_survives_a_stop(spark, scratch, monkeypatch):
+    """Made-up captures of one hour each; the stream stops after it has written a batch."""
+    import datetime
+    t0 = datetime.datetime(2025, 3, 1)
+    landing, root = f"{scratch}/landing", f"{scratch}/health"
+    for i in range(6):
+        at = t0 + datetime.timedelta(days=5 * i)
+        rows = [(10 * i + j, "core", at, at, "HTTP/1.1 500 x\r\n\r\n") for j in (0, 1, 1)]
+        spark.createDataFrame(rows, tables.API_RESPONSES).coalesce(1).write.mode("append").parquet(f"{landing}/api_responses.parquet")
+    merge, calls = CurrentTable.merge, []
+
+    def stop_after_writing(self, batch):
+        merge(self, batch)
+        calls.append(self.path)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(CurrentTable, "merge", stop_after_writing)
+    with pytest.raises(Exception):
+        audits.streaming_fetch_health(spark, landing, root, max_files_per_trigger=1)
+    monkeypatch.undo()
+    query = jobs.fetch_health(tables.stream_table(spark, landing, "api_responses", 1), root)
+    query.awaitTermination()
+    assert [r.http_error for r in jobs.read_fetch_health(spark, root).collect()] == [2] * 6
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4  # ids of the last eight days
+
+
 def test_streaming_audit_resumes_after_stop_between_merges(spark, folder, scratch, monkeypatch):
     reports, captures = tables.install_reports(spark, folder), tables.api_responses(spark, folder)
     landing, root = f"{scratch}/landing", f"{scratch}/audit"
