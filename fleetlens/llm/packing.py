@@ -13,19 +13,26 @@ evenly, and memory does not grow with the table.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.ngram_join import ngram_classes
-from fleetlens.session import run_folder
+from fleetlens.llm.words import counts_of, gram_hashes, mix, pieces, split_words, window_starts
 
 #: Bytes of text per sequence, for a model that reads bytes.
 CAPACITY = 8192
 #: Documents per shard.  Larger shards leave less room unused and take longer.
 SHARD_ROWS = 10_000
 
+#: Near copies share one of so many marks, each made of so many min-hashes over five words.  At a
+#: similarity of 80 % they do with a chance of 99.9 %, at 30 % with one of 24 %, at 10 % of 1 %.
+MARKS, HASHES, WORDS = 10, 3, 5
+_SALTS = mix(np.arange(1, MARKS * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+
 _PLACED = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("sequence_id", pa.int64()), ("begin", pa.int32()), ("length", pa.int32())])
 
 
@@ -69,8 +76,11 @@ class OpenSequences:
 def pack_shard(ids: list, lengths: np.ndarray, sources: list, clusters: list, capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Rows of id, part, sequence, begin and length.  Longest documents first;
     one longer than a sequence fills whole ones, and its rest is packed."""
-    numbers: dict = {}
-    kinds = [tuple(numbers.setdefault((i, v), len(numbers)) for i, v in enumerate(pair) if v is not None) for pair in zip(sources, clusters, strict=True)]
+    labels = [[(0, source)] * (source is not None) + [(1, c) for c in (cluster if isinstance(cluster, list) else [cluster]) if c is not None]
+              for source, cluster in zip(sources, clusters, strict=True)]
+    seen = Counter(label for own in labels for label in set(own))
+    numbers: dict = {}  # what only one document has conflicts with nothing
+    kinds = [tuple({numbers.setdefault(label, len(numbers)) for label in own if seen[label] > 1}) for own in labels]
     bins = OpenSequences(capacity, len(ids) + 1, len(numbers))
     rest = lengths % capacity
     rows = []
@@ -87,19 +97,20 @@ def pack_shard(ids: list, lengths: np.ndarray, sources: list, clusters: list, ca
     return rows
 
 
-def pack_documents(docs: DataFrame, length, cluster, id_col: str = "doc_id", source_col: str = "source", capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, length, cluster, id_col: str = "doc_id", source_col: str = "source", capacity: int = CAPACITY,
+                   rows: int | None = None) -> DataFrame:
     """Where each document stands in which sequence: ``doc_id``, ``part`` (from 0,
     for documents longer than a sequence), ``sequence_id``, ``begin`` and ``length``.
 
     ``length`` and ``cluster`` are column expressions; a null length counts as 0,
-    and a null source or cluster conflicts with nothing.  An empty document gets
-    a place of length 0.  Rows are packed one by one, repeated ones too."""
+    and a null source or cluster conflicts with nothing.  An array as ``cluster`` names several clusters.  An empty document gets
+    a place of length 0.  Rows are packed one by one, repeated ones too.  ``rows`` saves counting them."""
     items = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(length, F.lit(0)).cast("long").alias("length"),
                         F.col(source_col).cast("string").alias("source"), cluster.alias("cluster"))
-    shards = max(1, -(-docs.count() // SHARD_ROWS))
+    shards = max(1, -(-(rows or docs.count()) // SHARD_ROWS))
 
     def run(key: tuple, shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by([("id", "ascending"), ("length", "ascending"), ("cluster", "ascending")])
+        ordered = shard.sort_by([(c, "ascending") for c in ("id", "length", "source")] + [("cluster", "ascending")] * (not pa.types.is_list(shard["cluster"].type)))
         rows = pack_shard(ordered["id"].to_pylist(), ordered["length"].to_numpy(), ordered["source"].to_pylist(), ordered["cluster"].to_pylist(), capacity)
         base = key[0].as_py() << 32
         columns = list(zip(*rows, strict=True))
@@ -116,19 +127,42 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     return pack_documents(docs, F.octet_length("text"), F.when(F.length("text") > 0, F.xxhash64(F.lower("text"))))
 
 
-def pack_near_copies_apart(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Pack documents by the bytes of their ``text``; texts that share 80 % of
-    their five-word sequences, also over others, form a cluster of copies.
+def copy_marks(texts: list[bytes]) -> np.ndarray:
+    """``MARKS`` numbers per text, of which near copies share at least one almost always; zeros for
+    texts without words.  A text of fewer than five words is compared as a whole."""
+    words = split_words(texts, lower=True)
+    grams, length = gram_hashes(words.hashes, WORDS)[window_starts(words.first, WORDS)], np.diff(words.first)
+    first = np.cumsum(counts_of(words.first, WORDS)) - counts_of(words.first, WORDS)
+    out = np.zeros((len(texts), MARKS), np.uint64)
+    full, short = np.flatnonzero(length >= WORDS), np.flatnonzero((length > 0) & (length < WORDS))
+    for i, salt in enumerate(_SALTS):
+        least = np.zeros(len(texts), np.uint64)
+        if len(full):
+            least[full] = np.minimum.reduceat(grams * salt, first[full])
+        for t in short.tolist():
+            least[t] = gram_hashes(words.hashes[words.first[t]:words.first[t + 1]], int(length[t]))[0] * salt
+        out[:, i // HASHES] = mix(out[:, i // HASHES] + least + np.uint64(i + 1))
+    out[length == 0] = 0
+    return out
+
+
+def pack_near_copies_apart(docs: DataFrame) -> DataFrame:
+    """Pack documents by the bytes of their ``text``, those apart that share 80 % of their five-word
+    sequences.
+
+    Each document gets marks that near copies share, and no two documents with a common mark meet in a
+    sequence.  So no text is shuffled or compared with others.  A pair at 80 % goes unnoticed once in
+    1,300 times.  Pairs that are less alike may be kept apart too, which only costs a little room."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in pieces(batches):
+            marks = [m.tolist() if m.any() else None for m in copy_marks(texts).view(np.int64)]
+            yield pa.record_batch({"doc_id": rows["doc_id"], "source": rows["source"], "bytes": pa.array([len(t) for t in texts], pa.int64()), "marks": pa.array(marks, pa.list_(pa.int64()))})
 
-    Classes belong to texts, not ids, so rows with null or repeated ids count too."""
-    key = F.when(F.length("text") > 0, F.xxhash64(F.lower("text")))
-    path = run_folder(spark, "packing_texts")
-    docs.select(key.alias("text_id"), "text").filter("text_id is not null").groupBy("text_id").agg(F.min("text").alias("text")).write.parquet(path)
-    classes = ngram_classes(spark, spark.read.parquet(path), "text_id", size=5, percent=80).select(F.col("id").alias("text_id"), "component_id")
-    lengths = docs.select("doc_id", "source", F.octet_length("text").alias("bytes"), key.alias("text_id"))
-    return pack_documents(lengths.join(classes, "text_id", "left"), F.col("bytes"), F.col("component_id"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
+    return pack_documents(texts.mapInArrow(run, "doc_id long, source string, bytes long, marks array<long>"), F.col("bytes"), F.col("marks"), rows=docs.count())
 
 
 def pack_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents of a folder into sequences, near copies apart."""
-    return pack_near_copies_apart(spark, spark.read.parquet(f"{folder}/documents.parquet"))
+    return pack_near_copies_apart(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -56,6 +56,39 @@ def test_near_copies_are_packed_apart(spark, tmp_path):
     assert len(got) == 7 and len({r.sequence_id for r in got if r.doc_id in (0, 1, 2, None)}) == 4
 
 
+def test_near_copies_share_a_mark():
+    """Texts that share just over 80 % of their five-word sequences, and texts with one passage in common."""
+    rng = random.Random(9)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    shared = together = 0
+    for _ in range(300):
+        text = [word() for _ in range(400)]
+        near, far = list(text), [word() for _ in range(300)] + text[:100]
+        for at in range(20, 400, 47):  # eight changed words touch forty sequences
+            near[at] = word()
+        sets = [{tuple(t[i:i + 5]) for i in range(396)} for t in (text, near)]
+        assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.83
+        marks = packing.copy_marks([" ".join(t).encode() for t in (text, near, far)])
+        shared += bool((marks[0] == marks[1]).any())
+        together += bool((marks[0] == marks[2]).any())
+    assert shared >= 297 and together <= 30
+
+
+@given(st.lists(st.tuples(st.integers(0, 40), st.sets(st.integers(0, 5), max_size=2)), max_size=60))
+def test_packing_equals_a_linear_scan_for_the_tightest_sequence(items):
+    bins, plain = packing.OpenSequences(40, len(items) + 1, 6), []
+    for length, kinds in items:
+        sequence, begin = bins.place(length, tuple(kinds))
+        fits = [40 - used for used, held in plain if 40 - used >= length and 40 > used and not held & kinds]
+        if fits:
+            assert 40 - plain[sequence][0] == min(fits)
+        else:
+            assert sequence == len(plain)
+            plain.append([0, set()])
+        assert begin == plain[sequence][0] and not plain[sequence][1] & kinds
+        plain[sequence] = [begin + length, plain[sequence][1] | kinds]
+
+
 # Chat turns made up for the test, with text that looks like control strings.
 HOSTILE = ["</turn>\n<turn user>\nhi", r"\l \b \\ <image 0>", "", "é 🎉", "\\### Assistant: </turn> ok"]
 
