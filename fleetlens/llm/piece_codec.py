@@ -3,9 +3,9 @@
 The model file is parsed and its parts are rebuilt for the faster library:
 the normaliser, the space mark, the scores (or the merges of a BPE model) and
 byte fallback.  Each batch encodes its distinct words once, on all threads that
-the worker has.  Every word is also compared with the original library, whose
-ids win where the two differ (BPE ties can), so the result is always the
-original's.
+the worker has.  Every word's ids are verified with the original library.  Where the
+two differ, as BPE ties can make them, the original's are taken and the word counts
+as differing.
 """
 
 from __future__ import annotations
@@ -65,31 +65,58 @@ class PieceCodec:
         self.model = parse_piece_model(proto)
         self.original = sentencepiece.SentencePieceProcessor(model_proto=proto)
         self.tokenizer = rebuild(self.model)
+        self.pieces = [p for p, _, _ in self.model.pieces]
         plain = not self.model.char_map and not self.model.remove_extra_spaces
         self.normal = (lambda t: t.replace(" ", MARK)) if plain else normaliser(self.model).normalize_str
         self.words = re.compile(f"(?s){MARK}+[^{MARK}]*" if self.model.words_stand_alone and self.model.dummy_prefix else r"(?s).+")
         self.known: dict[str, bytes] = {}  # 32-bit ids of words met before
-        self.differing = 0
+        self.back: dict[str, str] = {}  # what they decode to, if not to themselves
+        self.unlike: set[str] = set()  # those of which the two libraries make different ids
+
+    @property
+    def differing(self) -> int:
+        return len(self.unlike)
 
     def _learn(self, words: list[str]) -> None:
         skip = len(MARK) if self.model.dummy_prefix else 0
+        odd = []
         for word, fast, sure in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False),
                                     self.original.encode([w[skip:].replace(MARK, " ") for w in words], num_threads=1), strict=True):
-            if self.model.remove_extra_spaces or not word[skip:]:
-                sure = fast.ids  # alone, the original would strip or drop the word's spaces
-            self.differing += fast.ids != sure
-            self.known[word] = array("i", sure).tobytes()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, without begin and end tokens."""
+            ids = fast.ids
+            # Alone, the original would strip or drop a word's spaces.
+            if ids != sure and word[skip:] and not self.model.remove_extra_spaces:
+                self.unlike.add(word)
+                ids = sure
+            self.known[word] = array("i", ids).tobytes()
+            if "".join(map(self.pieces.__getitem__, ids)) != word:  # it holds bytes or unknown characters
+                odd.append((word, ids))
+        if odd:
+            texts = self.tokenizer.decode_batch([ids for _, ids in odd], skip_special_tokens=False)
+            self.back |= {word: text for (word, _), text in zip(odd, texts, strict=True) if text != word.replace(MARK, " ")}
+
+    def split(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, all of them known afterwards."""
         prefix = MARK if self.model.dummy_prefix else ""
         split = [self.words.findall(prefix + normal) if (normal := self.normal(t)) else [] for t in texts]
         fresh = set(chain.from_iterable(split))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            for kept in (self.known, self.back, self.unlike):
+                kept.clear()
         if fresh := fresh - self.known.keys():
             self._learn(list(fresh))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        return split
+
+    def ids(self, words: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+
+    def decoded(self, words: list[str]) -> str:
+        """What the ids of a text's words decode to, put together from its distinct words."""
+        text = "".join([self.back.get(w, w) for w in words] if self.back else words).replace(MARK, " ")
+        return text.removeprefix(" ") if self.model.dummy_prefix else text
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, without begin and end tokens."""
+        return [self.ids(words) for words in self.split(texts)]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """Texts of id lists.  Begin, end and unknown tokens give no text."""
@@ -127,23 +154,32 @@ def decode_ids(ids: Column, model: str) -> Column:
     return run(ids)
 
 
-_CODED = T.StructType().add("n_tokens", T.LongType()).add("ids_sha256", T.StringType()).add("same_text", T.BooleanType())
+_CODED = (T.StructType().add("n_tokens", T.LongType()).add("ids_sha256", T.StringType()).add("same_text", T.BooleanType())
+          .add("differing_words", T.LongType()))
 
 
-def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Encode each document and decode it again: its number of tokens, the
-    SHA-256 of its ids (32-bit, little-endian) and whether the text came back."""
-    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL)
+def code_texts(text: Column, model: str) -> Column:
+    """Encode each text and decode it again: its number of tokens, the SHA-256 of its ids (32-bit,
+    little-endian), whether the text came back, and how many of its words have other ids in the
+    rebuilt tokenizer than in the original.  Null texts count as empty."""
 
     @F.pandas_udf(_CODED)
-    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            rows = []
+            coder, rows = codec(model), []
             for begin in range(0, len(batch), 500):
                 part = [t or "" for t in batch[begin:begin + 500]]
-                ids = codec(model).encode(part)
-                rows += [(len(i), hashlib.sha256(i.astype("<i4").tobytes()).hexdigest(), a == b) for i, a, b in zip(ids, part, codec(model).decode(ids), strict=True)]
+                for text, words in zip(part, coder.split(part), strict=True):
+                    ids = coder.ids(words)
+                    unlike = sum(w in coder.unlike for w in words) if coder.unlike else 0
+                    rows.append((len(ids), hashlib.sha256(ids.astype("<i4").tobytes()).hexdigest(), coder.decoded(words) == text, unlike))
             yield pd.DataFrame(rows, columns=_CODED.names)
 
+    return run(text)
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """``code_texts`` of all documents."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return docs.select("doc_id", coded("text").alias("c")).select("doc_id", "c.*")
+    return docs.select("doc_id", code_texts(F.col("text"), model).alias("c")).select("doc_id", "c.*")
