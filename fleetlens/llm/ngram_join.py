@@ -5,8 +5,8 @@
    with a chance equal to their similarity, so a pair at 0.85 shares none of
    twelve with a chance of about 1 in 10 billion, and more similar pairs still
    less often.  Documents that share a key form a group; only their texts travel.
-   The keys are used in rounds, and groups whose members are all linked by earlier
-   rounds are left out, so most texts travel a few times instead of twelve.
+   The keys are used in two rounds, and groups whose members are all linked by the
+   first one are left out of the second, so most texts travel a few times instead of twelve.
 3. Within a group an exact search answers, for each document, which others reach
    the required overlap (DivideSkip): the long inverted lists are set aside, the
    short ones merged with a heap, and what may still qualify is probed in the
@@ -42,7 +42,7 @@ SHINGLE = 4
 PERCENT = 85
 KEYS = 12
 #: Keys of each round.
-ROUNDS = ((0, 1), (2, 4), (5, KEYS - 1))
+ROUNDS = ((0, 2), (3, KEYS - 1))
 #: Documents per block of a group, and how many of them, about, stand in all its blocks.
 BLOCK, SHARED = 2000, 20
 
@@ -222,24 +222,25 @@ def ngram_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     filled.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("f"), F.count("*").alias("copies")).write.parquet(path)
     first = spark.read.parquet(path)
     equal = filled.join(first.filter("copies > 1").select("digest", F.col("f.id").alias("b")), "digest").select(F.col("id").alias("a"), "b")
-    classes = connected_components(spark, equal)
+    links, classes = equal, None
 
     keys = first.select(F.col("f.id").alias("id"), F.posexplode("f.keys").alias("k", "key"))
     for begin, end in ROUNDS:
-        placed = (keys.filter(F.col("k").between(begin, end)).select("id", F.xxhash64("k", "key").alias("group"))
-                  .join(classes, F.col("id") == classes.vertex, "left").select("id", "group", F.coalesce("component", "id").alias("known")))
+        placed = keys.filter(F.col("k").between(begin, end)).select("id", F.col("id").alias("known"), F.xxhash64("k", "key").alias("group"))
+        if classes is not None:
+            placed = placed.join(classes, placed.id == classes.vertex, "left").select("id", F.coalesce("component", "id").alias("known"), "group")
         # Groups of one class are done, and groups with the same members need only one search.
         groups = (placed.groupBy("group").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"), (F.min("known") < F.max("known")).alias("open"))
                   .filter("open").groupBy("members", "who").agg(F.min("group").alias("group")))
         path = run_folder(spark, "shingle_groups")
         placed.join(groups, "group").select("id", "known", "group", "members").write.parquet(path)
         grouped = spark.read.parquet(path)
-        if grouped.isEmpty():
-            continue
-        classes = connected_components(spark, _links(keyed, _within_blocks(grouped), size, percent).union(classes))
+        if classes is not None and grouped.isEmpty():
+            break
+        links = classes = connected_components(spark, _links(keyed, _within_blocks(grouped), size, percent).union(links))
         large = grouped.filter(F.col("members") > BLOCK).drop("known")
         if not large.isEmpty():
-            classes = connected_components(spark, _links(keyed, _across_blocks(large, classes), size, percent).union(classes))
+            links = classes = connected_components(spark, _links(keyed, _across_blocks(large, classes), size, percent).union(classes))
     return (signed.join(classes, signed.id == classes.vertex, "left")
             .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 
