@@ -140,7 +140,7 @@ def copy_marks(texts: list[bytes]) -> np.ndarray:
         if len(full):
             least[full] = np.minimum.reduceat(grams * salt, first[full])
         for t in short.tolist():
-            least[t] = gram_hashes(words.hashes[words.first[t]:words.first[t + 1]], int(length[t]))[0] * salt
+            least[t] = (gram_hashes(words.hashes[words.first[t]:words.first[t + 1]], int(length[t])) * salt)[0]
         out[:, i // HASHES] = mix(out[:, i // HASHES] + least + np.uint64(i + 1))
     out[length == 0] = 0
     return out
