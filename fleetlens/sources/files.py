@@ -6,10 +6,8 @@ tables.  These readers build the same two tables from folders with Spark's
 storage directly.
 
 Spark's file readers skip names starting with ``.`` or ``_`` and files of
-zero bytes, even when such paths are given explicitly.  A complete audit
-must therefore list files with a tool that keeps them and store that listing
-as the ``artifact_files`` table; these folder readers suit folders known to
-hold neither.
+zero bytes, even when such paths are given explicitly.  These readers suit
+folders known to hold neither; ``fleetlens.sources.folders`` lists every file.
 """
 
 from __future__ import annotations
