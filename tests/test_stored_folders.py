@@ -36,7 +36,7 @@ def test_listing_is_complete(spark, mirror, tasks):
     assert sorted((r.path, r.length) for r in rows) == sorted((p, len(c)) for p, c in files.items())
 
 
-def test_audit_equals_that_of_a_table(spark, mirror, monkeypatch):
+def test_audit_equals_that_of_a_table(spark, mirror):
     root, files = mirror
     table = spark.createDataFrame([(p, None, len(c), c) for p, c in files.items()], tables.MIRROR_FILES)
     assert spark_rows(audits.audit_stored_folder(spark, root)) == spark_rows(artifacts.folder_audit(artifacts.folder_listing(table)))
