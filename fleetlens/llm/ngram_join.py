@@ -1,10 +1,12 @@
 """Link documents whose word n-gram sets are nearly equal (Jaccard join).
 
 1. Documents with equal n-gram sets are linked anyway; one of them stands for all.
-2. Each remaining document gets ``KEYS`` min-hashes.  Two documents agree on one
-   with a chance equal to their similarity, so a pair at 0.85 shares none of
-   twelve with a chance of about 1 in 10 billion, and more similar pairs still
-   less often.  Documents that share a key form a group; only their texts travel.
+2. Each remaining document gets a sketch of min-hashes.  Two documents agree on one
+   with a chance equal to their similarity.  Documents that agree on two
+   neighbouring ones compare sketches, and those that agree on enough of them
+   form a group.  There are so many min-hashes that a pair at the threshold is
+   overlooked with a chance of at most ``MISSED`` in either step, and more similar
+   pairs still less often.  Groups don't overlap, so each text travels to one.
 3. Within a group an exact search answers, for each document, which others reach
    the required overlap (DivideSkip): the long inverted lists are set aside, the
    short ones merged with a heap, and what may still qualify is probed in the
@@ -24,7 +26,8 @@ import hashlib
 import heapq
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +41,23 @@ from fleetlens.session import run_folder
 SHINGLE = 4
 #: Similarity in hundredths: 100 * intersection >= PERCENT * union.
 PERCENT = 85
-KEYS = 12
+#: Chance that a pair at the threshold gets no common key, or too few common min-hashes.
+MISSED = 1e-9
 #: Documents per block of a group, and how many of them, about, stand in all its blocks.
 BLOCK, SHARED = 2000, 20
+#: A document counts as one more for so many shingles, so very long ones get smaller blocks.
+LONG = 1000
+#: Documents with a common key whose sketches are compared with each other; more form a group at once.
+COMPARED = 4096
 
-_SALTS = mix(np.arange(1, KEYS + 1, dtype=np.uint64) << np.uint64(20))
+
+def sketch_size(percent: int) -> tuple[int, int]:
+    """How many pairs of min-hashes a document gets, and on how many single
+    min-hashes two documents of a group must agree."""
+    share = percent / 100
+    keys = ceil(log(MISSED) / log(1 - share ** 2)) if share < 1 else 1
+    chances = accumulate(comb(2 * keys, n) * share ** n * (1 - share) ** (2 * keys - n) for n in range(2 * keys + 1))
+    return keys, max(2, next(n for n, chance in enumerate(chances) if chance > MISSED))
 
 
 def _shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,32 +67,74 @@ def _shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     grams = gram_hashes(words.hashes, size)[at]
     doc = np.repeat(np.arange(len(words.first) - 1), counts_of(words.first, size))
     length = np.diff(words.first)
-    for i in np.flatnonzero((length > 0) & (length < size)).tolist():
-        whole = gram_hashes(words.hashes[words.first[i]:words.first[i + 1]], int(length[i])) ^ np.uint64(length[i])
-        grams, doc = np.append(grams, whole), np.append(doc, i)
-    order = np.lexsort((grams, doc))
-    grams, doc = grams[order], doc[order]
+    short = np.flatnonzero((length > 0) & (length < size))
+    if len(short):
+        whole = [gram_hashes(words.hashes[words.first[i]:words.first[i + 1]], int(length[i])) ^ np.uint64(length[i]) for i in short.tolist()]
+        grams, doc = np.concatenate([grams, *whole]), np.concatenate([doc, short])
+        order = np.argsort(doc, kind="stable")
+        grams, doc = grams[order], doc[order]
+    bounds = np.searchsorted(doc, np.arange(len(words.first))).tolist()
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        grams[a:b].sort()
     new = np.ones(len(grams), bool)
     new[1:] = (grams[1:] != grams[:-1]) | (doc[1:] != doc[:-1])
     grams, doc = grams[new], doc[new]
     return grams, np.searchsorted(doc, np.arange(len(words.first)))
 
 
-def _signatures(size: int):
+def _signatures(size: int, n_keys: int):
+    salts = mix(np.arange(1, 2 * n_keys + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in pieces(batches):
             grams, first = _shingle_sets(split_words(texts, lower=True), size)
             n = np.diff(first)
             full = np.flatnonzero(n)
-            keys = np.zeros((len(texts), KEYS), np.int64)
+            least = np.zeros((len(texts), len(salts)), np.uint64)
             if len(full):
-                for k, salt in enumerate(_SALTS):
-                    keys[full, k] = np.minimum.reduceat(mix(grams ^ salt), first[:-1][full]).view(np.int64)
+                for k, salt in enumerate(salts):
+                    least[full, k] = np.minimum.reduceat(grams * salt, first[:-1][full])
+            least = mix(least)
+            keys = mix(least[:, ::2] + (least[:, 1::2] >> np.uint64(1)) + np.arange(n_keys, dtype=np.uint64)).view(np.int64)
             data = grams.tobytes()
             digests = [hashlib.blake2b(data[8 * a:8 * b], digest_size=16).digest() if b > a else None
                        for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.record_batch({"id": rows.column("id"), "n": pa.array(n, pa.int64()), "digest": pa.array(digests, pa.binary()),
-                                   "keys": pa.array(list(keys), pa.list_(pa.int64()))})
+                                   "keys": pa.array(list(keys), pa.list_(pa.int64())),
+                                   "sketch": pa.array([row.tobytes() for row in least.astype(np.uint16)], pa.binary())})
+    return run
+
+
+def alike(ids: list[int], sketches: list[bytes], least: int) -> list[tuple[int, int]]:
+    """Pairs that connect all documents whose sketches agree in ``least`` places: a forest."""
+    values = np.frombuffer(b"".join(sketches), np.uint16).reshape(len(ids), -1)
+    label, links = np.arange(len(ids)), []
+    for i in range(len(ids) - 1):
+        others = np.flatnonzero(label[i + 1:] != label[i]) + i + 1
+        for j in others[np.count_nonzero(values[others] == values[i], axis=1) >= least].tolist():
+            if label[j] != label[i]:
+                label[label == label[j]] = label[i]
+                links.append((ids[i], ids[j]))
+    return links
+
+
+def _compare_sketches(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by key."""
+        held: int | None = None
+        ids: list[int] = []
+        sketches: list[bytes] = []
+        for batch in batches:
+            links = []
+            for key, i, sketch in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "sketch")), strict=True):
+                if key != held:
+                    links += alike(ids, sketches, least) if ids else []
+                    held, ids, sketches = key, [], []
+                ids.append(i)
+                sketches.append(sketch)
+            yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        links = alike(ids, sketches, least) if ids else []
+        yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return run
 
 
@@ -181,8 +238,8 @@ def _within_blocks(grouped: DataFrame) -> DataFrame:
 def _across_blocks(large: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of blocks for large groups that hold several classes.  The blocks of
     the largest class come last and are not paired with each other."""
-    placed = large.join(classes, large.id == classes.vertex, "left").select("id", "group", F.coalesce("component", "id").alias("known"))
-    per_group = (placed.groupBy("group", "known").agg(F.count("*").alias("n"))
+    placed = large.join(classes, large.id == classes.vertex, "left").select("id", "group", "weight", F.coalesce("component", "id").alias("known"))
+    per_group = (placed.groupBy("group", "known").agg(F.sum("weight").alias("n"))
                  .groupBy("group").agg(F.max(F.struct("n", "known")).alias("largest"), F.sum("n").alias("members"))
                  .filter("largest.n < members")
                  .select("group", F.col("largest.known").alias("largest"), F.ceil((F.col("members") - F.col("largest.n")) / BLOCK).alias("others"),
@@ -196,6 +253,27 @@ def _across_blocks(large: DataFrame, classes: DataFrame) -> DataFrame:
                                                         lambda o: F.least("own", o) * every + F.greatest("own", o)).alias("parts")))
 
 
+def _groups(spark: SparkSession, sets: DataFrame, least: int) -> DataFrame:
+    """Documents that may have links: ``id``, ``group``, ``weight`` and the ``members`` of
+    the group, by weight.  No two groups share a document."""
+    keys = sets.select("id", F.explode("keys").alias("key"))
+    # Keys with the same documents need only one comparison.
+    shared = (keys.groupBy("key").agg(F.count("*").alias("held"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"), F.min("id").alias("first"))
+              .filter("held > 1").groupBy("held", "who").agg(F.min(F.struct("key", "first")).alias("k")).select("held", "k.key", "k.first"))
+    path = run_folder(spark, "shingle_keys")
+    keys.join(shared, "key").write.parquet(path)
+    keys = spark.read.parquet(path)
+    compared = (keys.filter(F.col("held") <= COMPARED).join(sets.select("id", "sketch"), "id").select("key", "id", "sketch")
+                .repartition("key").sortWithinPartitions("key", "id").mapInArrow(_compare_sketches(least), "a long, b long"))
+    common = keys.filter(F.col("held") > COMPARED).select(F.col("id").alias("a"), F.col("first").alias("b"))
+    groups = connected_components(spark, compared.union(common))
+    weights = sets.groupBy("id").agg(F.sum(1 + F.floor(F.col("n") / LONG)).alias("weight"))
+    placed = groups.select(F.col("vertex").alias("id"), F.col("component").alias("group")).join(weights, "id")
+    path = run_folder(spark, "shingle_groups")
+    placed.join(placed.groupBy("group").agg(F.sum("weight").alias("members")), "group").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ngram_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``n_shingles`` and ``component_id``,
@@ -208,22 +286,18 @@ def ngram_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     linked with nothing.  Ids must be whole numbers; rows of one id count as one
     document for the links, and rows with a null id keep a null class."""
     keyed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    n_keys, least = sketch_size(percent)
     path = run_folder(spark, "shingle_signatures")
-    keyed.mapInArrow(_signatures(size), "id long, n long, digest binary, keys array<long>").write.parquet(path)
+    keyed.mapInArrow(_signatures(size, n_keys), "id long, n long, digest binary, keys array<long>, sketch binary").write.parquet(path)
     signed = spark.read.parquet(path)
     filled = signed.filter("n > 0 and id is not null")
 
     # One document of each set, and the edges from the others to it.
-    first = filled.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("f"), F.count("*").alias("copies"))
-    equal = filled.join(first.filter("copies > 1").select("digest", F.col("f.id").alias("b")), "digest").select(F.col("id").alias("a"), "b")
-
-    keys = first.select(F.col("f.id").alias("id"), F.posexplode("f.keys").alias("k", "key")).select("id", F.xxhash64("k", "key").alias("group"))
-    # Groups with the same members need only one search.
-    groups = (keys.groupBy("group").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
-              .filter("members > 1").groupBy("members", "who").agg(F.min("group").alias("group")))
-    path = run_folder(spark, "shingle_groups")
-    keys.join(groups, "group").select("id", "group", "members").write.parquet(path)
-    grouped = spark.read.parquet(path)
+    first = filled.groupBy("digest").agg(F.min("id").alias("b"), F.count("*").alias("copies"))
+    equal = filled.join(first.filter("copies > 1"), "digest").select(F.col("id").alias("a"), "b")
+    path = run_folder(spark, "shingle_sets")
+    filled.join(first, (filled.digest == first.digest) & (filled.id == first.b)).select("id", "n", "keys", "sketch").write.parquet(path)
+    grouped = _groups(spark, spark.read.parquet(path), least)
 
     classes = connected_components(spark, _links(keyed, _within_blocks(grouped), size, percent).union(equal))
     large = grouped.filter(F.col("members") > BLOCK)
