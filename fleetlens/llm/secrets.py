@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from math import log2
 from random import Random
 from string import ascii_letters, ascii_lowercase, digits, hexdigits
 
@@ -59,6 +61,17 @@ environment variable configuration development production test staging service a
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0000000000000000 xxxxxxxxxxxxxxxx
 """.encode()
 
+#: Plain English, to learn which letters follow each other in words.
+_ENGLISH = """
+the and that have with this from they would there their what about which when make like time just know take people into year
+your good some could them other than then look only come over think also back after work first well even want because these give most
+number group problem point company question system program government important information national development management
+service against during without between another different following experience education community organization knowledge
+available application performance technology environment background understanding relationship responsibility
+"""
+#: Bits that a letter takes on average, given the one before it.  Words take about 4, random letters 5.8.
+MAX_WORD_BITS = 4.8
+
 #: Letters that are no hex digits.
 _BEYOND_HEX = set(ascii_letters) - set(hexdigits)
 #: Random characters of an alphabet stand for longer strings too: the cost of each hardly changes from here.
@@ -70,6 +83,26 @@ def _noise(alphabet: str) -> str:
     return "".join(Random(0).choices(alphabet, k=_NOISE))
 
 
+@cache
+def _pair_bits() -> dict[str, float]:
+    runs = re.findall("[a-z]+", (_DICTIONARY.decode() + _ENGLISH).lower())
+    pairs = Counter(a + b for run in runs for a, b in pairwise(run))
+    before = Counter(a for run in runs for a in run[:-1])
+    return {a + b: -log2((pairs[a + b] + 0.2) / (before[a] + 0.2 * 26)) for a in ascii_lowercase for b in ascii_lowercase}
+
+
+def is_name(text: str) -> bool:
+    """Whether a string consists of numbers and words: runs of letters that are
+    short, or in which the letters follow each other as in English."""
+    bits = _pair_bits()
+    for part in re.split("[^A-Za-z0-9]+", text):
+        if part.isdigit() or len(part) < MIN_LENGTH and part.isalpha() or not part:
+            continue
+        if not part.isalpha() or sum(bits[a + b] for a, b in pairwise(part.lower())) > MAX_WORD_BITS * (len(part) - 1):
+            return False
+    return True
+
+
 def _alphabet(text: str) -> str:
     """All characters of the kinds that occur in ``text``."""
     held = set(text)
@@ -91,8 +124,8 @@ class SecretFinder:
         return (len(self.squeeze(known + text.encode())) - len(self.squeeze(known))) / len(text)
 
     def is_random(self, text: str, m: re.Match) -> bool:
-        """Words without digits are names; any other string is weighed."""
-        if not (any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])):
+        """Names explain themselves; any other string is weighed."""
+        if is_name(m[0]):
             return False
         before = text[max(0, m.start() - BEFORE):m.start()]
         found = self.novelty(before, m[0])
@@ -142,8 +175,9 @@ def find_secrets(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
     ``assign``: a value of at least 12 characters given to a password, secret,
     token or API key; ``access``: an access key id; ``hex``: at least 16 hex
-    digits; ``novel``: another long string near a word such as "key" that does
-    not compress."""
+    digits; ``novel``: another string of at least 16 characters that does not
+    compress and is no name made of words.  It begins at most 48 characters after
+    a word such as "key", or adjoins a string that does."""
     finder = SecretFinder()
     for batch in texts:
         yield pd.Series([[{"kind": k, "begin": a, "stop": b} for k, a, b in finder.find(t or "")] for t in batch], dtype=object)
