@@ -27,6 +27,8 @@ from fleetlens.llm.words import counts_of, gram_hashes, mix, pieces, split_words
 CAPACITY = 8192
 #: Documents per shard.  Larger shards leave less room unused and take longer.
 SHARD_ROWS = 10_000
+#: Bytes of text per shard, where the text travels with the document.
+SHARD_BYTES = 64 << 20
 
 #: Near copies share one of so many marks, each made of so many min-hashes over five words.  At a
 #: similarity of 80 % they do with a chance of 99.9 %, at 30 % with one of 24 %, at 10 % of 1 %.
@@ -121,10 +123,31 @@ def pack_documents(docs: DataFrame, length, cluster, id_col: str = "doc_id", sou
             .groupBy("shard").applyInArrow(run, "doc_id long, part int, sequence_id long, begin int, length int"))
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
+def pack_texts(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Pack documents by the bytes of their ``text``; equal texts, apart from
-    case, form a cluster of copies."""
-    return pack_documents(docs, F.octet_length("text"), F.when(F.length("text") > 0, F.xxhash64(F.lower("text"))))
+    case, form a cluster of copies.
+
+    ``content`` holds the UTF-8 bytes that stand at each place.  The contents of
+    one ``sequence_id`` in the order of ``begin`` make up the sequence."""
+    text = F.coalesce("text", F.lit(""))
+    items = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("source").cast("string").alias("source"),
+                        F.when(text != "", F.xxhash64(F.lower(text))).alias("cluster"), text.cast("binary").alias("content"))
+    n, size = items.agg(F.count("*"), F.sum(F.octet_length("content"))).first()
+    shards = max(1, -(-n // SHARD_ROWS), -(-(size or 0) // SHARD_BYTES))
+
+    def run(shard: pa.Table) -> pa.Table:
+        order = shard.select(["id", "cluster", "source"]).append_column("at", pa.array(np.arange(len(shard)))).sort_by([(c, "ascending") for c in ("id", "cluster", "source")])
+        own, texts = order["at"].to_pylist(), shard["content"].to_pylist()
+        lengths = np.array([len(texts[i]) for i in own], np.int64)
+        rows = pack_shard(own, lengths, order["source"].to_pylist(), order["cluster"].to_pylist(), capacity)
+        at, part, sequence, begin, length = zip(*rows, strict=True)
+        base = shard["shard"][0].as_py() << 32
+        content = [texts[i][p * capacity:p * capacity + n] for i, p, n in zip(at, part, length, strict=True)]
+        return pa.table([shard["id"].take(pa.array(at)), pa.array(part, pa.int32()), pa.array([base + s for s in sequence], pa.int64()),
+                         pa.array(begin, pa.int32()), pa.array(length, pa.int32()), pa.array(content, pa.binary())], names=[*_PLACED.names, "content"])
+
+    return (items.withColumn("shard", F.pmod(F.xxhash64("id", "cluster"), F.lit(shards)))
+            .groupBy("shard").applyInArrow(run, "doc_id long, part int, sequence_id long, begin int, length int, content binary"))
 
 
 def copy_marks(texts: list[bytes]) -> np.ndarray:

@@ -4,7 +4,6 @@ All texts are made up for the test."""
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -64,7 +63,14 @@ def test_decisions_take_effect(spark, folder):
 def test_run_places_every_kept_document(spark, folder):
     placed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in placed.select("doc_id").distinct().collect()} >= {i for i in range(400) if i % 4}
-    assert placed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 8192").isEmpty()
+    sequences = {}
+    for r in placed.orderBy("sequence_id", "begin", "length").collect():
+        sequence = sequences.setdefault(r.sequence_id, bytearray())
+        assert r.begin == len(sequence) and r.length == len(r.content)
+        sequence += r.content
+    assert max(map(len, sequences.values())) <= 8192
+    whole = b"|".join(sequences.values())
+    assert b"[secret] stays" in whole and KEY.encode() not in whole and b"one tail" in whole and b"w7 w8" not in whole
 
 
 def test_stages_of_empty_tables(spark, folder):
