@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of the documents in training sequences."""
+    """Places of the documents in training sequences, with the bytes that stand there."""
     return packing.pack_texts(docs)
 
 
@@ -54,7 +54,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents.  The ``content`` of the rows of one
+    ``sequence_id``, in the order of ``begin``, is one training sequence."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = run_folder(spark, f"corpus_{name.replace(' ', '_')}")
