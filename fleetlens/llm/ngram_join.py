@@ -49,6 +49,8 @@ BLOCK, SHARED = 2000, 20
 LONG = 1000
 #: Documents with a common key whose sketches are compared with each other; more form a group at once.
 COMPARED = 4096
+#: Bits of the map that tells which documents are sent to a group; 4 MB, however many documents there are.
+MAP_BITS = 1 << 25
 
 
 def sketch_size(percent: int) -> tuple[int, int]:
@@ -219,11 +221,21 @@ def _search(size: int, percent: int):
     return run
 
 
+def _likely_members(keyed: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose id is in ``members``, and a few others.  Only a bitmap of the
+    hashed ids is sent to the texts, so those of documents in no group are never shuffled."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(MAP_BITS)) + 1
+    place, at = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bits = members.groupBy(place.alias("place")).agg(F.bitmap_construct_agg(at).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return keyed.withColumn("place", place).join(F.broadcast(bits), "place").filter(F.getbit(byte, at % 8) == 1).select(keyed.columns)
+
+
 def _links(keyed: DataFrame, places: DataFrame, size: int, percent: int) -> DataFrame:
     """Search each part of each group.  ``places`` has ``id``, ``known``, ``group`` and ``parts``."""
     members = (places.select("id", "known", "group", F.explode("parts").alias("part"))
                .groupBy("id", "known").agg(F.collect_set(F.struct("group", "part")).alias("places")))
-    sent = keyed.join(members, "id").select("id", "known", "text", F.explode("places").alias("p")).select("p.group", "p.part", "id", "known", "text")
+    sent = _likely_members(keyed, places).join(members, "id").select("id", "known", "text", F.explode("places").alias("p")).select("p.group", "p.part", "id", "known", "text")
     return sent.repartition("group", "part").sortWithinPartitions("group", "part", "id").mapInArrow(_search(size, percent), "a long, b long")
 
 

@@ -80,6 +80,14 @@ def test_near_copy_classes(spark, monkeypatch, size, percent, block, shared):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_texts_outside_all_groups_are_not_shuffled(spark):
+    docs = spark.range(-5000, 5000).withColumn("text", F.lit("x"))
+    members = docs.filter("id % 10 = 0").select("id")
+    sent = ngram_join._likely_members(docs, members)
+    assert sent.columns == docs.columns and sent.count() < 1100
+    assert sent.join(members, "id").count() == members.count()
+
+
 def test_near_copies_of_odd_rows(spark):
     docs = spark.createDataFrame([(3, "a b c d e"), (3, "a b c d e"), (None, "a b c d e"), (1, "A b\nc d e")], "doc_id long, text string")
     got = ngram_join.ngram_classes(spark, docs)
