@@ -221,6 +221,11 @@ def read_verification(spark: SparkSession, root: str) -> DataFrame:
 ACTION_SCHEMA = _schema(("host_id", T.LongType()), *((name, T.StringType()) for name in ("product", "current_version", "target_version", "action")), *_DECIDED)
 
 
+# What a decision needs of an install report; other columns are neither kept nor shuffled.
+STATE_COLUMNS = [*installs.STATE_KEYS, *installs.REPORT_ORDER, *installs.DECISION_INPUTS]
+STATE_SCHEMA = T.StructType([tables.INSTALL_REPORTS[name] for name in STATE_COLUMNS])
+
+
 def action_table(spark: SparkSession, root: str) -> CurrentTable:
     return CurrentTable(spark, f"{_base(root)}/actions", ACTION_SCHEMA, installs.STATE_KEYS, _DECIDED_ORDER)
 
@@ -236,17 +241,17 @@ def fleet_audit(install_reports: DataFrame, captures: DataFrame, root: str,
     whose latest release is a capture of this micro-batch.
     """
     spark, base = install_reports.sparkSession, _base(root)
-    states = CurrentTable(spark, f"{base}/install_state", tables.INSTALL_REPORTS, installs.STATE_KEYS, installs.REPORT_ORDER)
+    states = CurrentTable(spark, f"{base}/install_state", STATE_SCHEMA, installs.STATE_KEYS, installs.REPORT_ORDER)
     latest = latest_table(spark, f"{base}/latest")
     actions = action_table(spark, root)
-    fields = {f.name: f.dataType for f in [*tables.INSTALL_REPORTS.fields, *RELEASES_SCHEMA.fields]}
+    fields = {f.name: f.dataType for f in [*STATE_SCHEMA.fields, *RELEASES_SCHEMA.fields]}
 
     def pad(df: DataFrame, kind: str) -> DataFrame:
         return df.select(F.lit(kind).alias("kind"), *((F.col(c) if c in df.columns else F.lit(None).cast(t)).alias(c) for c, t in fields.items()))
 
     def merge(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        reports = batch.filter(F.col("kind") == "install").select(*tables.INSTALL_REPORTS.fieldNames())
+        reports = batch.filter(F.col("kind") == "install").select(*STATE_COLUMNS)
         newest = releases.latest_releases(batch.filter(F.col("kind") == "capture"))
         states.merge(reports)
         latest.merge(newest)

@@ -4,6 +4,7 @@ import hashlib
 import io
 import os
 import random
+import re
 import warnings
 import zipfile
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import audits
 from fleetlens.functions import archives, http, reuse
-from fleetlens.operators import artifacts, release_changes
+from fleetlens.operators import artifacts, release_changes, releases
 from fleetlens.plans import fleet
 from fleetlens.sources import tables
 
@@ -108,6 +109,26 @@ def test_body_has_to_be_one_object(spark, body, tag):
     assert row.tag == tag
 
 
+HEADERS = "HTTP/1.1 200 OK\r\na: b\r\n\r\n"
+
+
+@pytest.mark.parametrize("raw", [
+    HEADERS + "{}", HEADERS + HEADERS + "{}\r\n\r\n", HEADERS, "HTTP/1.1 200 OK\r\n{}", HEADERS + "HTTP/ no end", "{}\r\n\r\n{}", "", None, " " + HEADERS,
+    "HTTP/2 200\r\nlong: " + "é" * 20_000 + "\r\n\r\n{}", HEADERS + "é\r\n\r\nHTTP/"])
+def test_body_follows_all_header_blocks(spark, raw):
+    """Responses made up for the test."""
+    row = spark.createDataFrame([(raw,)], "raw string").select(http.response_body(F.col("raw")).alias("body")).first()
+    assert row.body == (None if raw is None else re.sub(http.HEADER_BLOCKS, "", raw))
+
+
+def test_headers_are_split_off_once(spark):
+    """The JSON step looks at the body several times, so it must not search the whole response each time."""
+    captures = releases.classify_captures(spark.createDataFrame([], tables.API_RESPONSES).repartition(2))
+    plan = captures._jdf.queryExecution().optimizedPlan().toString()
+    step = next(line for line in plan.splitlines() if "from_json" in line)
+    assert "_body#" in step and "raw#" not in step
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_savings_of_whole_tables(spark, data_root, folder):
     rows = audits.release_delta_savings(spark, os.path.join(data_root, folder)).collect()
